@@ -1,0 +1,23 @@
+"""The harmonized table and both published reports against their reference SQL."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.oracle import assert_matches_reference
+from wavekit.plans import jobs
+
+DIRS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("sub", DIRS)
+@pytest.mark.parametrize(
+    "name",
+    ["harmonize_waves", "usage_report", "first_choice_report", "first_choice_respondents", "merged_row_count"],
+)
+def test_core_queries_match_reference(spark, name, sub):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], sub)
+    df = getattr(jobs, name)(spark, tables)
+    assert_matches_reference(df, tables, name)
