@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavekit.operators import reports
+from wavekit.operators import answers, approx, pay, profile, reports, submissions, usage
 from wavekit.operators.conform import harmonize
 from wavekit.plans.publish import publish
-from wavekit.sources.waves import read_waves
+from wavekit.sources.waves import read_codebook, read_waves
 from wavekit.spec import DEFAULT_SPEC
 
 HARMONIZED_TABLE = "harmonized_responses"
@@ -53,3 +53,199 @@ def first_choice_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the merged harmonized table."""
     return harmonized(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ------------------------------------------------------------- profiling
+
+def schema_drift_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored column names each wave has."""
+    return profile.schema_drift(spark, read_waves(spark, tables_dir))
+
+
+def profile_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_waves(read_waves(spark, tables_dir))
+
+
+def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.profile_columns(read_waves(spark, tables_dir))
+
+
+def years_code_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.value_domain(read_waves(spark, tables_dir), "YearsCode")
+
+
+def experience_band_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.experience_band_mapping(read_waves(spark, tables_dir))
+
+
+def age_band_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.age_band_mapping(read_waves(spark, tables_dir))
+
+
+def missing_answers_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.missing_answers_profile(read_waves(spark, tables_dir))
+
+
+def country_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.country_variants(read_waves(spark, tables_dir))
+
+
+def codebook_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.codebook_coverage(spark, read_codebook(spark, tables_dir), read_waves(spark, tables_dir))
+
+
+def codebook_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.codebook_changes(read_codebook(spark, tables_dir))
+
+
+# ------------------------------------------------------------ submissions
+
+def duplicate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return submissions.duplicate_responses(read_waves(spark, tables_dir))
+
+
+def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return submissions.latest_responses(read_waves(spark, tables_dir))
+
+
+def wave_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return submissions.wave_quality_summary(read_waves(spark, tables_dir))
+
+
+def late_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return submissions.late_submissions(read_waves(spark, tables_dir))
+
+
+def daily_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return submissions.daily_submissions(read_waves(spark, tables_dir))
+
+
+# --------------------------------------------------------- harmonized usage
+
+def first_choice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.first_choice_counts(harmonized(spark, tables_dir))
+
+
+def usage_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.usage_fanout(harmonized(spark, tables_dir))
+
+
+def usage_report_by_devtype(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.usage_report_by_devtype(harmonized(spark, tables_dir))
+
+
+def respondents_per_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.respondents_per_wave(harmonized(spark, tables_dir))
+
+
+def country_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.country_respondents(harmonized(spark, tables_dir))
+
+
+def language_share_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.language_share_by_wave(harmonized(spark, tables_dir))
+
+
+def language_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.language_share_trend(usage.language_share_by_wave(harmonized(spark, tables_dir)))
+
+
+def language_rank_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.language_rank_by_wave(usage.language_share_by_wave(harmonized(spark, tables_dir)))
+
+
+def language_pivot_by_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.language_pivot_by_wave(usage.language_share_by_wave(harmonized(spark, tables_dir)))
+
+
+def top_languages_by_country(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return usage.top_languages_by_country(harmonized(spark, tables_dir), k)
+
+
+def language_database_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.language_database_pairs(harmonized(spark, tables_dir))
+
+
+def technology_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.technology_lift(harmonized(spark, tables_dir))
+
+
+def language_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.language_similarity(harmonized(spark, tables_dir))
+
+
+def devtype_language_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.devtype_language_matrix(harmonized(spark, tables_dir))
+
+
+def experience_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.experience_distribution(harmonized(spark, tables_dir))
+
+
+def age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.age_distribution(harmonized(spark, tables_dir))
+
+
+def cohort_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.cohort_rollup(harmonized(spark, tables_dir))
+
+
+def employment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.employment_mix(harmonized(spark, tables_dir))
+
+
+def edlevel_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.edlevel_by_age(harmonized(spark, tables_dir))
+
+
+def multiselect_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.multiselect_item_counts(read_waves(spark, tables_dir))
+
+
+def items_per_respondent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.items_per_respondent(read_waves(spark, tables_dir))
+
+
+def want_vs_have_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.want_vs_have_languages(read_waves(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ pay
+
+def compensation_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.compensation_by_experience(read_waves(spark, tables_dir))
+
+
+def compensation_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.compensation_by_country(read_waves(spark, tables_dir))
+
+
+def approx_compensation_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay.approx_compensation_quantiles(read_waves(spark, tables_dir))
+
+
+# ------------------------------------------------------------ estimates
+
+def approx_language_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_language_users(harmonized(spark, tables_dir))
+
+
+def approx_top_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_languages(harmonized(spark, tables_dir))
+
+
+def stratified_respondent_sample(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7
+) -> DataFrame:
+    units = submissions.latest_responses(read_waves(spark, tables_dir))
+    return approx.stratified_sample(units, fraction, seed)
+
+
+def remote_work_by_orgsize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    waves = read_waves(spark, tables_dir, waves=("2022", "2023"))
+    return answers.answer_mix(waves, "OrgSize", "RemoteWork")
+
+
+def ai_adoption_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    waves = read_waves(spark, tables_dir, waves=("2023", "2024"))
+    return answers.answer_mix(waves, "YearsCodePro", "AIToolUse", band_first=True)
