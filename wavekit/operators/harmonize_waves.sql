@@ -1 +1,4 @@
-SELECT * FROM harmonized
+-- The harmonized rows, repeats kept.
+SELECT ResponseId, Age, Employment, EdLevel, Country, YearsCode, YearsCodePro, DevType,
+       LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, SurveyYear
+FROM harmonized

@@ -1,26 +1,27 @@
 -- The harmonized survey: five waves renamed to the 12-column contract,
--- experience and 2020 ages binned, whole-value NA nulled in six answers.
+-- experience and 2020 ages binned, whole-value NA nulled in six answers;
+-- SubmittedAt is kept for latest-submission logic.
 WITH raw AS (
   SELECT CAST(Respondent AS INTEGER) AS ResponseId, Age, Employment, EdLevel, Country,
          YearsCode, YearsCodePro, DevType, LanguageWorkedWith AS LanguageHaveWorkedWith,
          DatabaseWorkedWith AS DatabaseHaveWorkedWith, WebframeWorkedWith AS WebframeHaveWorkedWith,
-         '2020' AS SurveyYear
+         '2020' AS SurveyYear, SubmittedAt
   FROM wave_2020
   UNION ALL
   SELECT CAST(ResponseId AS INTEGER), Age, Employment, EdLevel, Country, YearsCode, YearsCodePro,
-         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2021'
+         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2021', SubmittedAt
   FROM wave_2021
   UNION ALL
   SELECT CAST(ResponseId AS INTEGER), Age, Employment, EdLevel, Country, YearsCode, YearsCodePro,
-         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2022'
+         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2022', SubmittedAt
   FROM wave_2022
   UNION ALL
   SELECT CAST(ResponseId AS INTEGER), Age, Employment, EdLevel, Country, YearsCode, YearsCodePro,
-         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2023'
+         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2023', SubmittedAt
   FROM wave_2023
   UNION ALL
   SELECT CAST(ResponseId AS INTEGER), Age, Employment, EdLevel, Country, YearsCode, YearsCodePro,
-         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2024'
+         DevType, LanguageHaveWorkedWith, DatabaseHaveWorkedWith, WebframeHaveWorkedWith, '2024', SubmittedAt
   FROM wave_2024
 ), num AS (
   SELECT *,
@@ -72,5 +73,6 @@ SELECT ResponseId,
        CASE WHEN LanguageHaveWorkedWith = 'NA' THEN NULL ELSE LanguageHaveWorkedWith END AS LanguageHaveWorkedWith,
        CASE WHEN DatabaseHaveWorkedWith = 'NA' THEN NULL ELSE DatabaseHaveWorkedWith END AS DatabaseHaveWorkedWith,
        CASE WHEN WebframeHaveWorkedWith = 'NA' THEN NULL ELSE WebframeHaveWorkedWith END AS WebframeHaveWorkedWith,
-       SurveyYear
+       SurveyYear,
+       SubmittedAt
 FROM num

@@ -3,8 +3,8 @@
 Each ``NAME.sql`` file sits beside the code of the query it describes and is
 written for DuckDB over the stored tables registered as views under their
 own names (``wave_2020`` .. ``wave_2024``, ``codebook``).  A file may use the
-relation ``harmonized`` (defined in ``operators/harmonized.sql``) and
-``latest`` (``operators/latest.sql``); :func:`reference_sql` adds them as
+relations ``harmonized``, ``raw_waves`` and ``latest`` (defined in the files
+of those names in ``operators``); :func:`reference_sql` adds them as
 common table expressions.  The test suite runs these against DuckDB and
 compares with the Spark jobs.
 """
@@ -17,7 +17,7 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 _SUBDIRS = ("operators", "sources", "plans", "streaming")
 # relations a query file may use, in dependency order
-_SHARED = ("harmonized", "latest")
+_SHARED = ("harmonized", "raw_waves", "latest")
 
 
 def _find(name: str) -> Path | None:
