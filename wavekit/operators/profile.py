@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from wavekit.functions.parsing import age_band, experience_band
 from wavekit.sources.waves import renamed
+from wavekit.session import ship_package
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
 # Characters of "blank" text: Unicode white space (Java regex with Unicode classes).
@@ -199,6 +200,7 @@ def country_variants(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPE
     output is the country vocabulary), so the Python normalisation runs once
     per distinct spelling, never per row.
     """
+    ship_package(next(iter(waves.values())).sparkSession)
     counted = (
         raw_column(waves, "Country", spec)
         .where(F.col("Country").isNotNull())

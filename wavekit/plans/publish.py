@@ -20,6 +20,13 @@ def table_location(spark: SparkSession, table: str) -> str:
     return posixpath.join(warehouse_dir(spark).rstrip("/"), table.lower())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the session uses."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def publish(
     df: DataFrame,
     table: str,
@@ -43,23 +50,36 @@ def publish(
     return spark.table(table)
 
 
-def publish_partitions(df: DataFrame, table: str, partition_column: str, path: str | None = None) -> DataFrame:
+def ensure_partitioned_table(
+    spark: SparkSession, table: str, schema, partition_columns, path: str | None = None
+) -> str:
+    """Register a partitioned Parquet table at its location if the catalog lacks it.
+
+    Partitions already on storage (from an earlier session) are recovered,
+    so a new session continues the same table.
+    """
+    path = path or table_location(spark, table)
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = ", ".join(f"`{c}`" for c in partition_columns)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
+        if path_exists(spark, path):
+            spark.sql(f"MSCK REPAIR TABLE {table}")
+    return path
+
+
+def publish_partitions(
+    df: DataFrame, table: str, partition_column: str, path: str | None = None, extra_partitions=()
+) -> DataFrame:
     """Replace only the partitions of ``table`` present in ``df``.
 
     Uses dynamic partition overwrite: partitions of other values keep their
     files untouched, and writing the same rows twice leaves the same contents.
-    The table is created on first use.
+    The table is created (or recovered from its location) on first use.
     """
     spark = df.sparkSession
-    path = path or table_location(spark, table)
-    if not spark.catalog.tableExists(table):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet "
-            f"PARTITIONED BY (`{partition_column}`) LOCATION '{path}'"
-        )
-        spark.sql(f"MSCK REPAIR TABLE {table}")
-    ordered = df.select(*[c for c in spark.table(table).columns])
+    ensure_partitioned_table(spark, table, df.schema, [partition_column, *extra_partitions], path)
+    ordered = df.select(*spark.table(table).columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
