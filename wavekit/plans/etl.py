@@ -112,13 +112,18 @@ def check_ids(records: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> None:
 def run_survey_etl(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, spec: SurveySpec = DEFAULT_SPEC
 ) -> DataFrame:
+    """The full pipeline over the stored archives table."""
+    return run_pipeline(read_archives(spark, tables_dir), out_dir, spec)
+
+
+def run_pipeline(archives: DataFrame, out_dir: str | None = None, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Archives in, both report tables out; one status row per wave.
 
     Order: land members (manifest stored), check each wave has responses,
     check headers, parse and check ids, harmonize (checkpointed), then
     publish.  Every check runs before the first report is written.
     """
-    archives = read_archives(spark, tables_dir)
+    spark = archives.sparkSession
     manifest = publish(extract_members(archives, out_dir or landing_dir(spark), spec=spec), MANIFEST_TABLE)
     check_waves(manifest, spec)
     rec.require_headers(manifest, spec)
