@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavekit.operators import answers, approx, pay, profile, reports, submissions, usage
+from wavekit.operators import answers, approx, models, pay, profile, reports, stacks, submissions, usage
 from wavekit.operators.conform import harmonize
 from wavekit.plans.publish import publish
 from wavekit.sources.waves import read_codebook, read_waves
@@ -249,3 +249,32 @@ def remote_work_by_orgsize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ai_adoption_by_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
     waves = read_waves(spark, tables_dir, waves=("2023", "2024"))
     return answers.answer_mix(waves, "YearsCodePro", "AIToolUse", band_first=True)
+
+
+# --------------------------------------------------------- stacks and models
+
+def frequent_stacks(spark: SparkSession, tables_dir: str, min_support: float = 0.05) -> DataFrame:
+    return stacks.frequent_stacks(harmonized(spark, tables_dir), min_support)
+
+
+def stack_association_rules(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.05, min_confidence: float = 0.6
+) -> DataFrame:
+    return stacks.stack_association_rules(harmonized(spark, tables_dir), min_support, min_confidence)
+
+
+def technology_components(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    return stacks.technology_components(harmonized(spark, tables_dir), share)
+
+
+def respondent_segments(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    return models.respondent_segments(read_waves(spark, tables_dir), k)
+
+
+def age_band_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    waves = read_waves(spark, tables_dir, waves=("2021", "2022", "2023", "2024"))
+    return models.age_band_imputation(waves)
+
+
+def compensation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.compensation_model(read_waves(spark, tables_dir))
