@@ -10,18 +10,23 @@ from wavekit.operators.usage import tagged_items
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
 
-def approx_language_users(h: DataFrame, rsd: float = 0.01, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """HyperLogLog++ estimate of distinct respondents per wave, country, language.
-
-    Exploded rows go straight into the sketch aggregate (no distinct pass):
-    the sketch combines map-side, is insensitive to repeated rows, and at a
-    relative standard deviation of 1 % (2^14 registers) small groups are
-    counted almost exactly by linear counting.
+def approx_language_users(h: DataFrame, lg_k: int = 14, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Sketch estimate of distinct respondents per wave, country and language.
+
+    Exploded rows feed a DataSketches HLL sketch per group (no distinct
+    pass).  Sketches merge map-side and ignore repeated ids; small groups
+    stay in the sketch's list mode, which is exact up to rare 26-bit hash
+    coincidences, and large groups switch to 2^lg_k registers (relative
+    standard error about 1.04 / 2^(lg_k/2), 0.8 % at the default), so the
+    per-group buffer stays bounded however large the group grows.
     """
     wv = spec.wave_column
     items = tagged_items(h, {"l": spec.language_column}, spec, [wv, "Country", spec.id_column])
-    return items.groupBy(wv, "Country", F.col("item").alias("language")).agg(
-        F.approx_count_distinct(spec.id_column, rsd).cast("double").alias("estimated_respondents")
+    sketches = items.groupBy(wv, "Country", F.col("item").alias("language")).agg(
+        F.hll_sketch_agg(spec.id_column, lg_k).alias("__sketch")
+    )
+    return sketches.select(
+        wv, "Country", "language", F.hll_sketch_estimate("__sketch").cast("double").alias("estimated_respondents")
     )
 
 
