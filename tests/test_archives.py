@@ -169,3 +169,19 @@ def test_archive_jobs_on_given_tables(spark, sf001):
     assert raw.count() == records
     drift = etl.archive_schema_drift(spark, sf001).collect()
     assert all(r["files_with"] <= r["files"] for r in drift)
+
+
+def test_landed_csv_reads_with_spark_reader(spark, tmp_path):
+    from wavekit.sources.csv import query, read_wave_csv
+
+    path = tmp_path / "survey_2021.csv"
+    path.write_bytes(
+        (HEADERS["later"] + "\n" + '1,"a ""b""",,"x\ny",X,1,1,D,L,P,W,2021-05-03 10:00:00\n').encode()
+    )
+    df = read_wave_csv(spark, str(path))
+    r = df.first()
+    assert r["Age"] == 'a "b"' and r["Employment"] is None and r["EdLevel"] == "x\ny"
+    assert set(df.dtypes) == {(c, "string") for c in df.columns}
+    inferred = read_wave_csv(spark, str(path), infer=True)
+    assert dict(inferred.dtypes)["ResponseId"] == "int"
+    assert query(spark, "SELECT COUNT(*) AS n FROM w", w=df).first()["n"] == 1

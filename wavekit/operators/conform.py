@@ -116,6 +116,11 @@ def union_waves(dfs) -> DataFrame:
     return reduce(DataFrame.unionByName, list(dfs))
 
 
+def recode(df: DataFrame, exprs: dict) -> DataFrame:
+    """Replace columns in place by expressions of the current row."""
+    return df.withColumns(exprs)
+
+
 def clean(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Bin experience and age and null out NA tokens, in one projection."""
     exprs = {}
