@@ -51,19 +51,20 @@ def publish(
 
 
 def ensure_partitioned_table(
-    spark: SparkSession, table: str, schema, partition_columns, path: str | None = None
+    spark: SparkSession, table: str, schema, partition_columns=(), path: str | None = None
 ) -> str:
-    """Register a partitioned Parquet table at its location if the catalog lacks it.
+    """Register a Parquet table at its location if the catalog lacks it.
 
-    Partitions already on storage (from an earlier session) are recovered,
-    so a new session continues the same table.
+    Data already on storage (from an earlier session) is picked up, and
+    partitions are recovered, so a new session continues the same table.
     """
     path = path or table_location(spark, table)
     if not spark.catalog.tableExists(table):
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         parts = ", ".join(f"`{c}`" for c in partition_columns)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
-        if path_exists(spark, path):
+        partitioned = f" PARTITIONED BY ({parts})" if partition_columns else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+        if partition_columns and path_exists(spark, path):
             spark.sql(f"MSCK REPAIR TABLE {table}")
     return path
 
