@@ -87,6 +87,12 @@ def age_band(age: Column | str, wave: Column | str, spec) -> Column:
     In a numeric-age wave, text that is not a decimal number becomes NULL and
     a number that falls between bands keeps its raw text.
     """
+    age = _col(age)
+    return age_band_of(parse_decimal(age), age, wave, spec)
+
+
+def age_band_of(number: Column, age: Column | str, wave: Column | str, spec) -> Column:
+    """``age_band`` given the already parsed number of the age text."""
     age, wave = _col(age), _col(wave)
-    binned = bin_ranges(parse_decimal(age), spec.age_bins, age)
+    binned = bin_ranges(number, spec.age_bins, age)
     return F.when(wave.isin(*spec.numeric_age_waves), binned).otherwise(age)

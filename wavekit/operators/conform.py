@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavekit.functions.ids import checked_int32, int32_violation
-from wavekit.functions.parsing import age_band, experience_band, nullify
+from wavekit.functions.parsing import age_band_of, bin_ranges, nullify, parse_decimal, parse_experience
 from wavekit.sources.waves import renamed
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
@@ -122,14 +122,24 @@ def recode(df: DataFrame, exprs: dict) -> DataFrame:
 
 
 def clean(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Bin experience and age and null out NA tokens, in one projection."""
+    """Bin experience and age and null out NA tokens.
+
+    Each answer is parsed once, in its own projection: the band expression
+    tests the parsed number in every branch, and keeping the parse behind an
+    alias stops Catalyst from inlining the regex and cast into each branch.
+    """
+    parsed = {f"__num_{c}": parse_experience(c, spec.experience_phrases, spec.na_tokens) for c in spec.experience_columns}
+    parsed[f"__num_{spec.age_column}"] = parse_decimal(spec.age_column)
+    staged = df.select(*[F.col(c) for c in df.columns], *[e.alias(n) for n, e in parsed.items()])
     exprs = {}
     for c in spec.experience_columns:
-        exprs[c] = experience_band(c, spec)
-    exprs[spec.age_column] = age_band(spec.age_column, spec.wave_column, spec)
+        exprs[c] = bin_ranges(F.col(f"__num_{c}"), spec.experience_bins, spec.experience_default)
+    exprs[spec.age_column] = age_band_of(
+        F.col(f"__num_{spec.age_column}"), spec.age_column, spec.wave_column, spec
+    )
     for c in spec.nullify_columns:
         exprs[c] = nullify(c, spec.na_tokens)
-    return df.select(*[exprs.get(c, F.col(c)).alias(c) for c in df.columns])
+    return staged.select(*[exprs.get(c, F.col(c)).alias(c) for c in df.columns])
 
 
 def harmonize(
