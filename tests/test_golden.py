@@ -98,3 +98,16 @@ def test_two_way_explode_equals_four_way(spark):
         F.col("unique_language_users").alias("n"),
     )
     assert Counter(by_four.collect()) == Counter(two.collect())
+
+
+def test_published_reports_keep_their_order(spark, sf001):
+    from wavekit.plans import jobs
+
+    usage = jobs.usage_report(spark, sf001).collect()
+    counts = [r["unique_language_users"] for r in usage]
+    assert counts == sorted(counts)
+    assert spark.table("explode_language_data").count() == len(usage)
+    first = jobs.first_choice_report(spark, sf001).collect()
+    keys = [tuple("" if v is None else (v if isinstance(v, str) else f"{v:012d}") for v in r) for r in first]
+    nulls_first = [tuple((v is not None, v) for v in r) for r in first]
+    assert nulls_first == sorted(nulls_first) and len(keys) == spark.table("Primary_language_data").count()

@@ -31,18 +31,27 @@ def harmonize_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(harmonized(spark, tables_dir), HARMONIZED_TABLE)
 
 
+def publish_sorted(report: DataFrame, table: str) -> DataFrame:
+    """Publish a sorted report and return it in its order.
+
+    A report's size is bounded by cohorts and item vocabularies, not by the
+    number of responses, so it is cached: the write fills the cache, and the
+    returned rows come from it already sorted, without recomputing the
+    report or sorting the stored table again.
+    """
+    report = report.persist()
+    publish(report, table)
+    return report
+
+
 def usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents per cohort and language/database pair; published and sorted."""
-    report = reports.usage_report(harmonized(spark, tables_dir))
-    table = publish(report, USAGE_TABLE)
-    return table.orderBy(F.col("unique_language_users").asc(), F.col("unique_database_users").desc())
+    return publish_sorted(reports.usage_report(harmonized(spark, tables_dir)), USAGE_TABLE)
 
 
 def first_choice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct first-choice stacks per cohort with stack counts; published."""
-    report = reports.first_choice_report(harmonized(spark, tables_dir))
-    table = publish(report, FIRST_CHOICE_TABLE)
-    return table.orderBy(*[F.col(c).asc_nulls_first() for c in table.columns])
+    return publish_sorted(reports.first_choice_report(harmonized(spark, tables_dir)), FIRST_CHOICE_TABLE)
 
 
 def first_choice_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
