@@ -31,6 +31,10 @@ def harmonize_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(harmonized(spark, tables_dir), HARMONIZED_TABLE)
 
 
+# table name -> cached report last published under it (released on republish)
+_PUBLISHED: dict = {}
+
+
 def publish_sorted(report: DataFrame, table: str) -> DataFrame:
     """Publish a sorted report and return it in its order.
 
@@ -39,8 +43,12 @@ def publish_sorted(report: DataFrame, table: str) -> DataFrame:
     returned rows come from it already sorted, without recomputing the
     report or sorting the stored table again.
     """
+    previous = _PUBLISHED.pop(table, None)
+    if previous is not None:
+        previous.unpersist()
     report = report.persist()
     publish(report, table)
+    _PUBLISHED[table] = report
     return report
 
 
