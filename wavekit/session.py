@@ -29,6 +29,11 @@ def build_session(master: str = "local[*]", app_name: str = "wavekit", **conf) -
         .config("spark.ui.enabled", "false")
         # archives carry whole ZIP files: bound Arrow batches by bytes too
         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
+        # streaming de-duplication keeps all-time keys: keep state off-heap
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
