@@ -33,6 +33,7 @@ def test_usage_plan_combines_before_every_exchange(spark, sf001):
     from wavekit.operators import reports
     from wavekit.plans import jobs
 
+    spark.catalog.clearCache()  # plan the computation, not a cached earlier result
     plan = reports.usage_report(jobs.harmonized(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     lines = [line.strip(" :+-") for line in plan.splitlines()]
     for i, line in enumerate(lines):
