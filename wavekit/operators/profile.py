@@ -258,3 +258,21 @@ def codebook_changes(codebook: DataFrame, waves=DEFAULT_SPEC.waves) -> DataFrame
     return joined.select("from_wave", "to_wave", "qname", change.alias("change")).where(
         F.col("change").isNotNull()
     )
+
+
+def country_key_respondents(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Distinct respondents per wave and normalised country key.
+
+    Spelling variants (case, outer white space, Unicode composition) are
+    counted together.  The key is computed once per distinct spelling (the
+    country vocabulary) and joined back; adaptive execution broadcasts that
+    small mapping when its measured size allows.  NULL Country is its own
+    group.
+    """
+    ship_package(h.sparkSession)
+    wv, rid = spec.wave_column, spec.id_column
+    keys = h.select("Country").distinct().withColumn("country_key", country_key("Country"))
+    from wavekit.operators.reports import null_safe_join
+
+    keyed = null_safe_join(h.select(wv, rid, "Country"), keys, ["Country"], "left")
+    return keyed.groupBy(wv, "country_key").agg(F.count_distinct(rid).alias("respondents"))

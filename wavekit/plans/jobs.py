@@ -295,3 +295,8 @@ def age_band_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compensation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.compensation_model(read_waves(spark, tables_dir))
+
+
+def country_key_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents per wave and normalised country key (variants together)."""
+    return profile.country_key_respondents(harmonized(spark, tables_dir))
