@@ -401,3 +401,26 @@ def want_vs_have_languages(waves: dict[str, DataFrame], spec: SurveySpec = DEFAU
     return out.withColumn(
         "admired", F.when(F.col("used") > 0, F.col("used_and_wanted") / F.col("used"))
     )
+
+
+def language_want_trend(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Share of respondents wanting each language item, with the change from the year before.
+
+    Raw wanted lists (the 2020 column renamed); NULL and whole-value NA give
+    no items.  A respondent (wave, id) wants an item if any of its rows lists
+    it; the share divides by the wave's respondents with any wanted item.
+    """
+    wv, rid = spec.wave_column, spec.id_column
+    lists = raw_lists(waves, ("LanguageWantToWorkWith",), spec)
+    items = lists.select(
+        wv, rid, F.explode(listed_items("value", spec.list_separator, spec.na_tokens)).alias("language")
+    ).distinct()
+    per = items.groupBy(wv, "language").agg(F.count(F.lit(1)).alias("respondents"))
+    answered = items.groupBy(wv).agg(F.count_distinct(rid).alias("answered"))
+    shares = per.join(answered, wv).select(
+        wv, "language", "respondents", (F.col("respondents") / F.col("answered")).alias("share")
+    )
+    prev = shares.select(_previous_wave(wv).alias(wv), "language", F.col("share").alias("prev_share"))
+    return shares.join(prev, [wv, "language"], "left").select(
+        wv, "language", "respondents", "share", "prev_share", (F.col("share") - F.col("prev_share")).alias("change")
+    )

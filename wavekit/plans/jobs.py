@@ -300,3 +300,8 @@ def compensation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_key_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents per wave and normalised country key (variants together)."""
     return profile.country_key_respondents(harmonized(spark, tables_dir))
+
+
+def language_want_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of respondents wanting each language, and its year-over-year change."""
+    return usage.language_want_trend(read_waves(spark, tables_dir))
