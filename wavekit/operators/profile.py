@@ -276,3 +276,41 @@ def country_key_respondents(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Da
 
     keyed = null_safe_join(h.select(wv, rid, "Country"), keys, ["Country"], "left")
     return keyed.groupBy(wv, "country_key").agg(F.count_distinct(rid).alias("respondents"))
+
+
+def codebook_selector_check(codebook: DataFrame, waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Codebook selectors against the lists actually stored, per wave and question.
+
+    For every text column of a wave that the codebook describes: rows with
+    an answer (not NULL, not the NA token), rows whose answer holds the list
+    separator, and whether that agrees with the selector (only multiple
+    choice questions, 'MAVR', may hold lists).  One aggregate pass per wave
+    counts all columns at once.
+    """
+    token, sep = spec.na_tokens[0], spec.list_separator
+    parts = []
+    for w, df in waves.items():
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        aggs = []
+        for i, name in enumerate(text):
+            c = F.col(f"`{name}`")
+            answered = c.isNotNull() & (c != F.lit(token))
+            aggs += [
+                F.count_if(answered).alias(f"a{i}"),
+                F.count_if(answered & F.contains(c, F.lit(sep))).alias(f"m{i}"),
+            ]
+        structs = [
+            F.struct(
+                F.lit(name).alias("qname"),
+                F.col(f"a{i}").alias("answered_rows"),
+                F.col(f"m{i}").alias("list_rows"),
+            )
+            for i, name in enumerate(text)
+        ]
+        parts.append(df.agg(*aggs).select(F.lit(w).alias("wave"), F.inline(F.array(*structs))))
+    stats = reduce(DataFrame.unionByName, parts)
+    selectors = codebook.select("wave", "qname", "selector").distinct()
+    return stats.join(selectors, ["wave", "qname"]).select(
+        "wave", "qname", "selector", "answered_rows", "list_rows",
+        ((F.col("selector") == F.lit("MAVR")) | (F.col("list_rows") == 0)).alias("consistent"),
+    )

@@ -305,3 +305,8 @@ def country_key_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_want_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of respondents wanting each language, and its year-over-year change."""
     return usage.language_want_trend(read_waves(spark, tables_dir))
+
+
+def codebook_selector_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codebook selectors against the ';' lists actually stored, per wave and question."""
+    return profile.codebook_selector_check(read_codebook(spark, tables_dir), read_waves(spark, tables_dir))
