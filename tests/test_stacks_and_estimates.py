@@ -169,3 +169,27 @@ def test_merge_any_batching_equals_latest(spark, sf001, tmp_path):
         result = tables.upsert_latest(batch, table, buckets=4)
     expected = latest_responses(waves)
     assert Counter(result.collect()) == Counter(expected.select(*result.columns).collect())
+
+
+def test_upsert_keeps_the_bucket_count_of_its_table(spark, sf001):
+    from wavekit.operators.conform import harmonize_with_time
+
+    rows = harmonize_with_time(read_waves(spark, sf001))
+    first, second = rows.randomSplit([0.5, 0.5], seed=11)
+    table = "merge_bucket_count_check"
+    tables.upsert_latest(first, table, buckets=3)
+    with pytest.raises(ValueError):
+        tables.upsert_latest(second, table, buckets=5)
+    result = tables.upsert_latest(second, table)
+    assert tables.table_buckets(spark, table) == 3
+    stored = {r[0] for r in spark.table(table).select(tables.BUCKET).distinct().collect()}
+    assert stored <= {0, 1, 2}
+    expected = latest_responses(read_waves(spark, sf001))
+    assert Counter(result.collect()) == Counter(expected.select(*result.columns).collect())
+
+
+def test_bucket_count_grows_with_input_bytes():
+    assert tables.buckets_for_bytes(0) == 1
+    assert tables.buckets_for_bytes(512 * 1024 * 1024) == 1
+    assert tables.buckets_for_bytes(512 * 1024 * 1024 + 1) == 2
+    assert tables.buckets_for_bytes(100 * 1024**4) == 16384

@@ -22,9 +22,38 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system the session uses."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file system metadata only)."""
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def read_marker(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The value of a ``<prefix><value>`` marker file in ``folder``, if any.
+
+    Markers start with ``_``, so table scans and partition discovery skip them.
+    """
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return next((n[len(prefix):] for n in names if n.startswith(prefix)), None)
+
+
+def write_marker(spark: SparkSession, folder: str, prefix: str, value) -> None:
+    p, fs = _fs(spark, folder)
+    fs.mkdirs(p)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{prefix}{value}"), True).close()
 
 
 def publish(
