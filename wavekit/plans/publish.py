@@ -20,18 +20,18 @@ def table_location(spark: SparkSession, table: str) -> str:
     return posixpath.join(warehouse_dir(spark).rstrip("/"), table.lower())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever file system the session uses."""
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the session uses."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def path_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (file system metadata only)."""
     p, fs = _fs(spark, path)
