@@ -193,3 +193,17 @@ def test_bucket_count_grows_with_input_bytes():
     assert tables.buckets_for_bytes(512 * 1024 * 1024) == 1
     assert tables.buckets_for_bytes(512 * 1024 * 1024 + 1) == 2
     assert tables.buckets_for_bytes(100 * 1024**4) == 16384
+
+
+def test_upsert_continues_a_table_found_on_storage(spark, sf001):
+    from wavekit.operators.conform import harmonize_with_time
+
+    rows = harmonize_with_time(read_waves(spark, sf001))
+    first, second = rows.randomSplit([0.5, 0.5], seed=13)
+    table = "merge_recovered_check"
+    tables.upsert_latest(first, table, buckets=3)
+    spark.sql(f"DROP TABLE {table}")  # the catalog forgets it; its files stay, as in a new session
+    result = tables.upsert_latest(second, table)
+    assert tables.table_buckets(spark, table) == 3
+    expected = latest_responses(read_waves(spark, sf001))
+    assert Counter(result.collect()) == Counter(expected.select(*result.columns).collect())
