@@ -24,8 +24,8 @@ _rng = np.random.default_rng(7)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]
 _PLACE = _rng.integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -74,7 +74,7 @@ def slices(batches, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.
 def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where words start and end; a row's end also ends its last word."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~IS_SPACE[data]
     first = np.zeros(len(data) + 1, bool)
     first[rows] = True
     starts = inside[1:] & (~inside[:-1] | first)
