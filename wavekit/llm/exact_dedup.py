@@ -91,8 +91,9 @@ def mark_repeats(docs: DataFrame, first_arrival: int | None = None) -> DataFrame
     Documents below ``first_arrival`` are the history, the others arrive; by
     default the middle of the id range divides them.  The result is the same
     for any division: doc_id, keep_id (smallest doc_id with an equal text),
-    group_size, kept, text_sha256.  Null equals empty.  A doc_id on several
-    rows keeps one row: the others have ``kept`` false.
+    group_size, kept, text_sha256.  Null equals empty.  Rows
+    that repeat a doc_id and its text count as one document each, and share
+    its verdict.
     """
     checkpoint_dir(docs.sparkSession)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(text_digest(F.col("text"))).alias("digest")).checkpoint()
