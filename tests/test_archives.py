@@ -130,11 +130,50 @@ def test_violations_and_pipeline_stop_before_writing(spark, tmp_path):
     v = sorted(tuple(r[2:]) for r in rec.contract_violations(parse_member_records(df, "survey_results_public.csv")).collect())
     assert v == [(2, None, "missing"), (3, "abc", "not_integer"), (4, "2147483648", "out_of_range"), (5, "abc", "not_integer")]
     ok = etl.run_pipeline(archives_df(spark, good_archives()), str(tmp_path / "land"))
-    assert sorted(tuple(r) for r in ok.collect()) == [(w, "SUCCESS", 2) for w in ("2020", "2021", "2022", "2023", "2024")]
+    assert sorted(tuple(r) for r in ok.collect()) == [(w, "SUCCESS", 2, 0) for w in ("2020", "2021", "2022", "2023", "2024")]
     before = sorted(spark.table("explode_language_data").collect())
     with pytest.raises(ContractViolation, match="2021.*ResponseId"):
-        etl.run_pipeline(df, str(tmp_path / "land"))
+        etl.run_pipeline(df, str(tmp_path / "land"), on_invalid="fail")
     assert sorted(spark.table("explode_language_data").collect()) == before
+    assert spark.table(etl.MANIFEST_TABLE).count() == 10
+    counts = {r["wave"]: (r["rows"], r["quarantined"]) for r in etl.run_pipeline(df, str(tmp_path / "land")).collect()}
+    assert counts["2021"] == (1, 4) and counts["2020"] == (2, 0)
+    assert sorted(tuple(r[2:]) for r in spark.table(etl.QUARANTINE_TABLE).collect()) == v
+
+
+def corrupted(data: bytes) -> bytes:
+    """A ZIP whose first member's compressed bytes are damaged on purpose."""
+    start = 30 + len("survey_results_public.csv")
+    return data[:start] + b"\xff" * 12 + data[start + 12:]
+
+
+def test_a_damaged_member_fails_alone(spark, tmp_path):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("survey_results_public.csv", response_csv("2021", [row(i) for i in range(50)]))
+        z.writestr("survey_results_schema.csv", CODEBOOK)
+    good = good_archives()[1]
+    df = archives_df(spark, [("2021", "bad.zip", corrupted(buf.getvalue())), good])
+    for out in (str(tmp_path / "land"), None):
+        status = {(r["path"].rsplit("/", 1)[1], r["member"][15:-4]): r["status"] for r in extract_members(df, out).collect()}
+        assert status == {("bad.zip", "public"): "FAILED", ("bad.zip", "schema"): "SUCCESS",
+                          (good[1], "public"): "SUCCESS", (good[1], "schema"): "SUCCESS"}
+    assert parse_member_records(df, "survey_results_public.csv").count() == 2
+
+
+def test_malformed_and_huge_records(spark, tmp_path):
+    huge = "x" * (70 << 20)
+    items = good_archives()
+    items[2] = ("2022", "m.zip", zipped({
+        "survey_results_public.csv": response_csv("2022", [row(1), "2,too,short", row(3, country=huge), row(4) + ",more"])}))
+    df = archives_df(spark, items)
+    records = parse_member_records(df, "survey_results_public.csv").where("wave = '2022'")
+    bad = rec.contract_violations(records).orderBy("record").collect()
+    assert [(r["record"], r["raw_value"], r["reason"]) for r in bad] == [(2, "2", "malformed"), (4, "4", "malformed")]
+    kept = rec.conform_records(records).selectExpr("ResponseId", "length(Country) AS n").collect()
+    assert sorted(map(tuple, kept)) == [(1, 1), (3, len(huge))]
+    with pytest.raises(ContractViolation, match="malformed in .*m.zip record 2"):
+        etl.run_pipeline(df, str(tmp_path / "land"), on_invalid="fail")
 
 
 def test_pipeline_rerun_replaces_tables(spark, tmp_path):
@@ -153,7 +192,9 @@ def test_missing_wave_stops_the_run(spark, tmp_path):
 
 def test_given_archives_fail_on_invalid_ids(spark, sf001):
     with pytest.raises(ContractViolation, match="column (ResponseId|Respondent)"):
-        etl.run_survey_etl(spark, sf001)
+        etl.run_survey_etl(spark, sf001, on_invalid="fail")
+    counts = etl.run_survey_etl(spark, sf001).groupBy().sum("rows", "quarantined").first()
+    assert counts[1] > 0 and sum(counts) == etl.response_records(spark, sf001).count()
 
 
 def test_archive_jobs_on_given_tables(spark, sf001):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from wavekit.operators import models
+from wavekit.operators.submissions import latest_raw
 from wavekit.sources.waves import read_waves
 from wavekit.spec import AGE_BAND_LABELS
 
@@ -19,8 +20,10 @@ def test_age_imputation_beats_majority(spark, sf01):
 def test_age_imputation_output(spark, sf01):
     waves = read_waves(spark, sf01, waves=LATER)
     out = models.age_band_imputation(waves)
-    units = models.age_units(waves)
-    assert out.count() == units.where(~F.col("labelled")).count()
+    latest = latest_raw(waves, ("Age",))
+    unlabelled = latest.where(F.col("Age").isNull() | ~F.col("Age").isin(*AGE_BAND_LABELS))
+    assert latest.where("Age IS NULL").count() > 0
+    assert out.count() == unlabelled.count()
     assert {r[0] for r in out.select("predicted_age").distinct().collect()} <= set(AGE_BAND_LABELS)
 
 

@@ -25,8 +25,8 @@ from wavekit.operators.pay import pay_value
 from wavekit.operators.submissions import latest_raw
 from wavekit.spec import AGE_BAND_LABELS, DEFAULT_SPEC, SurveySpec
 
-CATEGORICAL = ("MainBranch", "EdLevel", "Country", "OrgSize", "RemoteWork", "Employment")
-LISTS = ("DevType", "LanguageHaveWorkedWith", "DatabaseHaveWorkedWith")
+CATEGORICAL = ("MainBranch", "EdLevel", "Country", "OrgSize", "RemoteWork")
+LISTS = ("Employment", "DevType", "LanguageHaveWorkedWith", "DatabaseHaveWorkedWith")
 YEARS = ("YearsCode", "YearsCodePro")
 
 
@@ -59,7 +59,7 @@ def feature_stages(categorical, lists, extra_numeric=()):
         stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
         inputs.append(f"{c}_vec")
     for c in lists:
-        stages.append(CountVectorizer(inputCol=f"{c}_items", outputCol=f"{c}_vec", binary=True, minDF=2.0))
+        stages.append(CountVectorizer(inputCol=f"{c}_items", outputCol=f"{c}_vec", binary=True, minDF=1.0, vocabSize=2**31 - 1))
         inputs.append(f"{c}_vec")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     return stages
@@ -90,7 +90,7 @@ def respondent_segments(waves: dict[str, DataFrame], k: int = 6, seed: int = 7,
 def age_units(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     columns = ("Age", *YEARS, *CATEGORICAL, *LISTS, "CompYearly")
     units = feature_frame(_units(waves, columns, spec), CATEGORICAL, LISTS, spec)
-    return units.withColumn("labelled", F.col("Age").isin(*AGE_BAND_LABELS))
+    return units.withColumn("labelled", F.coalesce(F.col("Age").isin(*AGE_BAND_LABELS), F.lit(False)))
 
 
 def fit_age_model(train: DataFrame, seed: int = 7):

@@ -54,10 +54,9 @@ def schema_drift(spark: SparkSession, waves: dict[str, DataFrame], spec: SurveyS
 def profile_waves(waves: dict[str, DataFrame]) -> DataFrame:
     """Rows and columns of each raw wave."""
     parts = [
-        df.select(F.lit(w).alias("wave"))
-        .groupBy("wave")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("columns", F.lit(len(df.columns)).cast("int"))
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(w).alias("wave"), "rows", F.lit(len(df.columns)).cast("int").alias("columns")
+        )
         for w, df in waves.items()
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -181,7 +180,7 @@ def missing_answers_profile(
     out = reduce(DataFrame.unionByName, parts)
     return out.select(
         spec.wave_column, "question", "rows", "null_count", "na_count", "blank_count",
-        ((F.col("null_count") + F.col("na_count")) / F.col("rows")).alias("missing_share"),
+        F.try_divide(F.col("null_count") + F.col("na_count"), F.col("rows")).alias("missing_share"),
     )
 
 

@@ -28,28 +28,23 @@ def stored_field(name: str, spec: SurveySpec = DEFAULT_SPEC) -> F.Column:
     return plain if expr is None else expr.otherwise(plain)
 
 
-def id_column_name(spec: SurveySpec = DEFAULT_SPEC) -> F.Column:
-    expr = None
-    for wave in spec.renames:
-        stored = spec.stored_name(wave, spec.id_column)
-        if stored != spec.id_column:
-            expr = (expr if expr is not None else F).when(F.col("wave") == wave, F.lit(stored))
-    plain = F.lit(spec.id_column)
-    return plain if expr is None else expr.otherwise(plain)
-
-
 def contract_violations(records: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Records whose respondent id is missing, not an integer or out of range."""
+    """Records that break the contract, with the reason.
+
+    'missing', 'not_integer' and 'out_of_range' concern the respondent id;
+    'malformed' records have more or fewer fields than their file's header.
+    """
     raw = stored_field(spec.id_column, spec)
     return (
-        records.select("path", "wave", "record", raw.alias("raw_value"))
-        .withColumn("reason", id_text_reason("raw_value"))
+        records.select("path", "wave", "record", raw.alias("raw_value"), "problem")
+        .withColumn("reason", F.when(F.col("problem").isNotNull(), "malformed").otherwise(id_text_reason("raw_value")))
         .where(F.col("reason").isNotNull())
+        .drop("problem")
     )
 
 
 def conform_records(records: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_source: bool = False) -> DataFrame:
-    """Records with a valid id as uncleaned contract rows (text kept exactly)."""
+    """Well-formed records with a valid id as uncleaned contract rows (text kept exactly)."""
     raw_id = stored_field(spec.id_column, spec)
     cols = []
     for fld in spec.contract:
@@ -60,7 +55,7 @@ def conform_records(records: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_so
         else:
             cols.append(stored_field(fld.name, spec).cast(fld.dataType).alias(fld.name))
     extra = [F.col("path"), F.col("record")] if keep_source else []
-    return records.where(id_text_reason(raw_id).isNull()).select(*cols, *extra)
+    return records.where(F.col("problem").isNull() & id_text_reason(raw_id).isNull()).select(*cols, *extra)
 
 
 def missing_header_columns(manifest: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

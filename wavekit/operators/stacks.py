@@ -80,7 +80,7 @@ def stack_association_rules(
     return reduce(DataFrame.unionByName, parts)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group: str) -> DataFrame:
     """Label each node with the smallest node name of its component.
 
     ``nodes``: (group, node); ``edges``: (group, src, dst), undirected.
@@ -92,7 +92,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, max_rou
         edges.select(group, F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().persist()
     labels = nodes.select(group, "node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), [group, "src"]).select(
             group, F.col("dst").alias("node"), "label"
         )

@@ -199,18 +199,17 @@ def language_share_by_wave(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Dat
     )
 
 
-def _previous_wave(wave_col: str) -> F.Column:
-    return (F.col(wave_col).cast("int") + 1).cast("string")
+def _year_before(column: str, wave_column: str) -> F.Column:
+    """A language's value in the preceding year's wave, NULL without one."""
+    year = F.col(wave_column).cast("int")
+    return F.first(column).over(Window.partitionBy("language").orderBy(year).rangeBetween(-1, -1))
 
 
 def language_share_trend(shares: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Share, previous year's share and the change, per wave and language."""
     wv = spec.wave_column
-    prev = shares.select(
-        _previous_wave(wv).alias(wv), "language", F.col("share").alias("prev_share")
-    )
-    return shares.select(wv, "language", "share").join(prev, [wv, "language"], "left").select(
-        wv, "language", "share", "prev_share", (F.col("share") - F.col("prev_share")).alias("change")
+    return shares.select(wv, "language", "share", _year_before("share", wv).alias("prev_share")).withColumn(
+        "change", F.col("share") - F.col("prev_share")
     )
 
 
@@ -219,10 +218,8 @@ def language_rank_by_wave(shares: DataFrame, spec: SurveySpec = DEFAULT_SPEC) ->
     wv = spec.wave_column
     rank = F.rank().over(Window.partitionBy(wv).orderBy(F.col("respondents").desc()))
     ranked = shares.select(wv, "language", "respondents", rank.cast("int").alias("rank"))
-    prev = ranked.select(_previous_wave(wv).alias(wv), "language", F.col("rank").alias("prev_rank"))
-    return ranked.join(prev, [wv, "language"], "left").select(
-        wv, "language", "respondents", "rank", "prev_rank",
-        (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change"),
+    return ranked.withColumn("prev_rank", _year_before("rank", wv)).withColumn(
+        "rank_change", (F.col("prev_rank") - F.col("rank")).cast("int")
     )
 
 
@@ -420,7 +417,6 @@ def language_want_trend(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_
     shares = per.join(answered, wv).select(
         wv, "language", "respondents", (F.col("respondents") / F.col("answered")).alias("share")
     )
-    prev = shares.select(_previous_wave(wv).alias(wv), "language", F.col("share").alias("prev_share"))
-    return shares.join(prev, [wv, "language"], "left").select(
-        wv, "language", "respondents", "share", "prev_share", (F.col("share") - F.col("prev_share")).alias("change")
+    return shares.withColumn("prev_share", _year_before("share", wv)).withColumn(
+        "change", F.col("share") - F.col("prev_share")
     )

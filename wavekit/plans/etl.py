@@ -4,7 +4,7 @@
 member once, checks every wave, header and id before anything is published,
 cuts lineage with a reliable checkpoint of the harmonized rows (so a lost
 executor recomputes from the checkpoint, not from the archives) and then
-publishes both reports.  A failed check raises :class:`ContractViolation`
+publishes both reports and the records it set apart.  A failed check raises :class:`ContractViolation`
 naming the wave and column, leaving earlier tables untouched.
 """
 
@@ -76,7 +76,7 @@ def load_archived_waves(spark: SparkSession, tables_dir: str, spec: SurveySpec =
 def land_raw_waves(spark: SparkSession, tables_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Every archived response record as a schema-free row, partitioned by wave."""
     records = response_records(spark, tables_dir, spec)
-    table = publish_partitions(records, RAW_RECORDS_TABLE, "wave")
+    table = publish_partitions(records, RAW_RECORDS_TABLE, "wave", expected=spec.waves)
     return table.select("wave", "path", "record", "fields")
 
 
@@ -98,9 +98,9 @@ def check_waves(manifest: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> None:
             raise ContractViolation(f"wave {wave}: no readable {spec.response_member} in any archive")
 
 
-def check_ids(records: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> None:
-    """Stop at the first record whose id breaks the contract."""
-    hit = rec.contract_violations(records, spec).limit(1).collect()
+def check_records(rejected: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> None:
+    """Stop at the first record that breaks the contract."""
+    hit = rejected.limit(1).collect()
     if hit:
         r = hit[0]
         column = spec.stored_name(r["wave"], spec.id_column)
@@ -110,29 +110,46 @@ def check_ids(records: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> None:
 
 
 def run_survey_etl(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, spec: SurveySpec = DEFAULT_SPEC
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, on_invalid: str = "quarantine",
+    spec: SurveySpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """The full pipeline over the stored archives table."""
-    return run_pipeline(read_archives(spark, tables_dir), out_dir, spec)
+    return run_pipeline(read_archives(spark, tables_dir), out_dir, on_invalid, spec)
 
 
-def run_pipeline(archives: DataFrame, out_dir: str | None = None, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+def run_pipeline(
+    archives: DataFrame, out_dir: str | None = None, on_invalid: str = "quarantine", spec: SurveySpec = DEFAULT_SPEC
+) -> DataFrame:
     """Archives in, both report tables out; one status row per wave.
 
-    Order: land members (manifest stored), check each wave has responses,
-    check headers, parse and check ids, harmonize (checkpointed), then
-    publish.  Every check runs before the first report is written.
+    Records that break the contract go to the quarantine table, with path,
+    record number and reason; with ``on_invalid='fail'`` the first one stops
+    the run.  A wave without responses or a missing contract column always
+    does.  Everything is checked before the first table is written.  ``rows``
+    and ``quarantined`` add up to the wave's response records.
     """
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     spark = archives.sparkSession
-    manifest = publish(extract_members(archives, out_dir or landing_dir(spark), spec=spec), MANIFEST_TABLE)
+    checkpoint_dir(spark)
+    manifest = extract_members(archives, out_dir or landing_dir(spark), spec=spec).checkpoint()
     check_waves(manifest, spec)
     rec.require_headers(manifest, spec)
-    checkpoint_dir(spark)
-    records = parse_member_records(archives, spec.response_member).checkpoint()
-    check_ids(records, spec)
+    needed = {spec.stored_name(wave, name) for wave in spec.waves for name in spec.contract_columns}
+    records = parse_member_records(archives, spec.response_member, needed).checkpoint()
+    rejected = rec.contract_violations(records, spec)
+    if on_invalid == "fail":
+        check_records(rejected, spec)
     h = clean(rec.conform_records(records, spec), spec).checkpoint()
+    publish(manifest, MANIFEST_TABLE)
+    publish(rejected, QUARANTINE_TABLE)
     publish(reports.first_choice_report(h, spec), "Primary_language_data")
     publish(reports.usage_report(h, spec), "explode_language_data")
-    return h.groupBy(F.col(spec.wave_column).alias("wave")).agg(F.count(F.lit(1)).alias("rows")).select(
-        "wave", F.lit("SUCCESS").alias("status"), "rows"
+    loaded = h.groupBy(F.col(spec.wave_column).alias("wave")).agg(F.count(F.lit(1)).alias("rows"))
+    set_apart = rejected.groupBy("wave").agg(F.count(F.lit(1)).alias("quarantined"))
+    waves = spark.range(1).select(F.explode(F.array(*[F.lit(w) for w in spec.waves])).alias("wave"))
+    zero = F.lit(0).cast("bigint")
+    return waves.join(loaded, "wave", "left").join(set_apart, "wave", "left").select(
+        "wave", F.lit("SUCCESS").alias("status"), F.coalesce("rows", zero).alias("rows"),
+        F.coalesce("quarantined", zero).alias("quarantined"),
     )

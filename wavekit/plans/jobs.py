@@ -31,35 +31,15 @@ def harmonize_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(harmonized(spark, tables_dir), HARMONIZED_TABLE)
 
 
-# table name -> cached report last published under it (released on republish)
-_PUBLISHED: dict = {}
-
-
-def publish_sorted(report: DataFrame, table: str) -> DataFrame:
-    """Publish a sorted report and return it in its order.
-
-    A report's size is bounded by cohorts and item vocabularies, not by the
-    number of responses, so it is cached: the write fills the cache, and the
-    returned rows come from it already sorted, without recomputing the
-    report or sorting the stored table again.
-    """
-    previous = _PUBLISHED.pop(table, None)
-    if previous is not None:
-        previous.unpersist()
-    report = report.persist()
-    publish(report, table)
-    _PUBLISHED[table] = report
-    return report
-
-
 def usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents per cohort and language/database pair; published and sorted."""
-    return publish_sorted(reports.usage_report(harmonized(spark, tables_dir)), USAGE_TABLE)
+    return reports.order_usage(publish(reports.usage_report(harmonized(spark, tables_dir)), USAGE_TABLE))
 
 
 def first_choice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct first-choice stacks per cohort with stack counts; published."""
-    return publish_sorted(reports.first_choice_report(harmonized(spark, tables_dir)), FIRST_CHOICE_TABLE)
+    report = reports.first_choice_report(harmonized(spark, tables_dir))
+    return reports.order_report(publish(report, FIRST_CHOICE_TABLE))
 
 
 def first_choice_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,9 +99,11 @@ def ensure_partitioned_table(
 
 
 def publish_partitions(
-    df: DataFrame, table: str, partition_column: str, path: str | None = None, extra_partitions=()
+    df: DataFrame, table: str, partition_column: str, path: str | None = None, extra_partitions=(), expected=()
 ) -> DataFrame:
-    """Replace only the partitions of ``table`` present in ``df``.
+    """Replace only the partitions of ``table`` present in ``df`` or named in ``expected``.
+
+    An expected partition without rows in ``df`` is emptied.
 
     Uses dynamic partition overwrite: partitions of other values keep their
     files untouched, and writing the same rows twice leaves the same contents.
@@ -114,10 +116,18 @@ def publish_partitions(
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         ordered.write.mode("overwrite").insertInto(table)
+        if expected:
+            found = {r[0] for r in spark.table(table).select(partition_column).distinct().collect()}
+            now = {r[0] for r in df.select(partition_column).distinct().collect()}
+            rest = ", ".join(
+                f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ordered.schema if f.name != partition_column
+            )
+            for value in sorted((set(expected) & found) - now):
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_column}` = '{value}') "
+                    f"SELECT {rest} FROM range(0)"
+                )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return spark.table(table)
 
-
-def partition_row_counts(table_df: DataFrame, partition_column: str) -> DataFrame:
-    return table_df.groupBy(partition_column).agg(F.count(F.lit(1)).alias("rows"))

@@ -50,7 +50,7 @@ def publish_partitioned_harmonized(
     Returns one row per SurveyYear in the table with its row count.
     """
     h = harmonize(read_waves(spark, tables_dir, spec, waves), spec)
-    table = publish_partitions(h, PARTITIONED_TABLE, spec.wave_column)
+    table = publish_partitions(h, PARTITIONED_TABLE, spec.wave_column, expected=tuple(waves or spec.waves))
     return table.groupBy(spec.wave_column).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -76,9 +76,9 @@ def table_buckets(spark: SparkSession, table: str, requested: int | None = None)
     return buckets
 
 
-def buckets_for_bytes(total_bytes: int, target_bytes: int = 512 * 1024 * 1024, most: int = 16384) -> int:
+def buckets_for_bytes(total_bytes: int, target_bytes: int = 512 * 1024 * 1024) -> int:
     """An id-bucket count that keeps a wave's bucket near ``target_bytes`` of input."""
-    return max(1, min(most, -(-total_bytes // target_bytes)))
+    return max(1, -(-total_bytes // target_bytes))
 
 
 def upsert_latest(

@@ -69,6 +69,13 @@ def checkpoint_dir(spark: SparkSession, *parts: str) -> str:
     return _join(root, *parts)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: without one, Spark's default file system is meant."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
 _SHIPPED: set = set()
 
 
