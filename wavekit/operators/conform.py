@@ -25,29 +25,10 @@ class ContractViolation(ValueError):
     """Input that breaks the contract; raised before anything is written."""
 
 
-def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
-    """Rename columns; names absent from ``df`` are ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def tag_wave(df: DataFrame, column: str, value: str) -> DataFrame:
-    return df.withColumn(column, F.lit(value))
-
-
 def missing_columns(df: DataFrame, names) -> list[str]:
     return [n for n in names if n not in df.columns]
 
 
-def project_to(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC, wave: str | None = None) -> DataFrame:
-    """Keep the contract columns in contract order; a missing one is an error."""
-    missing = missing_columns(df, spec.contract_columns)
-    if missing:
-        where = f"wave {wave}: " if wave else ""
-        raise ContractViolation(f"{where}contract column {missing[0]} is missing")
-    return df.select(*spec.contract_columns)
-
-
 def conform_wave(
     df: DataFrame, wave: str, spec: SurveySpec = DEFAULT_SPEC, extra=()
 ) -> DataFrame:
@@ -97,30 +78,11 @@ def find_id_violation(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SP
     return None
 
 
-def enforce_schema(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Check the non-null contract columns without moving rows to the driver.
-
-    One aggregate counts violations; the job stops naming the first violated
-    column.  Returns ``df`` cast to the contract types.
-    """
-    nn = [f.name for f in spec.contract if not f.nullable]
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn]).first()
-    for c in nn:
-        if counts[c]:
-            raise ContractViolation(f"column {c} has {counts[c]} NULL values")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.contract])
-
-
 def union_waves(dfs) -> DataFrame:
     """Bag union (repeats kept) of conformed waves, matched by name."""
     return reduce(DataFrame.unionByName, list(dfs))
 
 
-def recode(df: DataFrame, exprs: dict) -> DataFrame:
-    """Replace columns in place by expressions of the current row."""
-    return df.withColumns(exprs)
-
-
 def clean(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Bin experience and age and null out NA tokens.
 

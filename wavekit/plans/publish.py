@@ -11,7 +11,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wavekit.session import warehouse_dir
 

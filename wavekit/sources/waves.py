@@ -7,10 +7,8 @@ lazy, so Catalyst prunes columns and pushes filters into each Parquet scan.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
@@ -43,32 +41,3 @@ def renamed(df: DataFrame, wave: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFr
     """Apply the wave's renames to later-wave names; absent names are ignored."""
     mapping = {old: new for old, new in spec.renames_for(wave).items() if old in df.columns}
     return df.withColumnsRenamed(mapping) if mapping else df
-
-
-def union_raw(
-    waves: dict[str, DataFrame],
-    columns: list[str],
-    spec: SurveySpec = DEFAULT_SPEC,
-    rename: bool = True,
-    allow_missing: bool = True,
-) -> DataFrame:
-    """Union the named columns of every wave, tagged with the wave.
-
-    Columns are matched by their later-wave names (after renaming).  A wave
-    without one of them gets NULL when ``allow_missing``; otherwise the job
-    stops naming the wave and column.
-    """
-    parts = []
-    for wave, df in waves.items():
-        if rename:
-            df = renamed(df, wave, spec)
-        cols = [F.lit(wave).alias(spec.wave_column)]
-        for name in columns:
-            if name in df.columns:
-                cols.append(F.col(name))
-            elif allow_missing:
-                cols.append(F.lit(None).cast("string").alias(name))
-            else:
-                raise ValueError(f"wave {wave}: column {name} is missing")
-        parts.append(df.select(*cols))
-    return reduce(DataFrame.unionByName, parts)
