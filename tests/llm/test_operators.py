@@ -215,12 +215,23 @@ def test_language_of_held_out_text(spark):
 
 
 def test_kneser_ney_probabilities_add_up(spark):
-    counts = spark.createDataFrame([(i * 37 % quality_model.GRAMS, i % 6 + 1) for i in range(3000)], "gram long, n long")
-    sums = quality_model.model(counts).groupBy(F.expr("gram div 32")).agg(F.sum("p").alias("s"), F.min("p").alias("p"))
+    top = quality_model.SYMBOLS**quality_model.ORDER
+    counts = spark.createDataFrame([(i * i * 7919 % top, i % 6 + 1) for i in range(3000)], "gram long, n long").dropDuplicates(["gram"])
+    contexts = counts.selectExpr("gram div 32 as c").unionAll(spark.range(40).selectExpr("id * 104729 as c")).distinct()
+    every = contexts.select(F.explode(F.sequence(F.col("c") * 32, F.col("c") * 32 + 31)).alias("gram"))
+    sums = quality_model.probabilities(counts, every).groupBy(F.expr("gram div 32")).agg(F.sum("p").alias("s"), F.min("p").alias("p"))
     low, high, least = sums.agg(F.min("s"), F.max("s"), F.min("p")).first()
     assert abs(low - 1) < 1e-9 and abs(high - 1) < 1e-9 and least > 0
 
 
+def test_perplexity_does_not_depend_on_what_is_broadcast(docs, monkeypatch):
+    judge = lambda: {r["doc_id"]: r["perplexity"] for r in quality_model.judge_quality(docs, docs.where("doc_id < 40")).collect()}
+    whole = judge()
+    monkeypatch.setattr(quality_model, "FREQUENT", 101)
+    few = judge()
+    assert whole.keys() == few.keys() and all(few[i] == (p and pytest.approx(p, rel=1e-5)) for i, p in whole.items())
+
+
 def test_quality_keeps_text_like_trusted_text(spark, docs, rows):
     junk = spark.createDataFrame([(5000, "AB%% CD## " * 40, "en"), (5001, "abc " * 90, None)], "doc_id long, text string, lang string")
     both = docs.unionByName(junk, allowMissingColumns=True)
