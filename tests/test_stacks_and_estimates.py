@@ -192,7 +192,7 @@ def test_bucket_count_grows_with_input_bytes():
     assert tables.buckets_for_bytes(0) == 1
     assert tables.buckets_for_bytes(512 * 1024 * 1024) == 1
     assert tables.buckets_for_bytes(512 * 1024 * 1024 + 1) == 2
-    assert tables.buckets_for_bytes(100 * 1024**4) == 16384
+    assert tables.buckets_for_bytes(100 * 1024**4) == 204800  # grows without a cap
 
 
 def test_upsert_continues_a_table_found_on_storage(spark, sf001):
@@ -207,3 +207,30 @@ def test_upsert_continues_a_table_found_on_storage(spark, sf001):
     assert tables.table_buckets(spark, table) == 3
     expected = latest_responses(read_waves(spark, sf001))
     assert Counter(result.collect()) == Counter(expected.select(*result.columns).collect())
+
+
+def test_upsert_survives_an_interrupted_swap(spark, sf001, monkeypatch):
+    from wavekit.operators.conform import harmonize_with_time
+    from wavekit.plans import publish
+
+    rows = harmonize_with_time(read_waves(spark, sf001))
+    first, second = rows.randomSplit([0.5, 0.5], seed=17)
+    table = "merge_interrupted_check"
+    tables.upsert_latest(first, table, buckets=2)
+
+    def interrupted(df, name, *args, **kwargs):
+        """Some old partitions are gone and one new one is there when the job dies."""
+        publish.publish_partitions(df.where("SurveyYear = '2020'"), name, *args, **kwargs)
+        publish.delete_path(spark, f"{publish.table_location(spark, name)}/SurveyYear=2021")
+        raise RuntimeError("interrupted")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "publish_partitions", interrupted)
+        with pytest.raises(RuntimeError, match="interrupted"):
+            tables.upsert_latest(second, table)
+    spark.sql(f"DROP TABLE {table}")  # a new session's catalog doesn't know the table
+    expected = latest_responses(read_waves(spark, sf001))
+    small = second.where("SurveyYear = '2024'").limit(1)
+    for batch in (small, second):  # another batch may come before the replay
+        result = tables.upsert_latest(batch, table)
+        assert Counter(result.collect()) == Counter(expected.select(*result.columns).collect())

@@ -1,7 +1,8 @@
 """Technology stacks: frequent item sets, association rules, co-use clusters.
 
 Frequent sets and rules use Spark MLlib's parallel FP-Growth, fitted once per
-wave on respondent-level language sets (supports are per wave).  Co-use
+wave on respondent-level language sets (supports are per wave), which are
+checkpointed, as each wave's lazy result reads them again.  Co-use
 clusters are connected components found by iterative minimum-label
 propagation over a DataFrame of edges; each round's labels are
 checkpointed, so lineage stays one round deep and a lost executor only
@@ -34,7 +35,8 @@ def _fit(transactions: DataFrame, min_support: float, min_confidence: float):
 def frequent_stacks(h: DataFrame, min_support: float = 0.05, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Every language set held by at least ``min_support`` of a wave's respondents."""
     wv = spec.wave_column
-    tx = language_transactions(h, spec).persist()
+    checkpoint_dir(h.sparkSession)
+    tx = language_transactions(h, spec).checkpoint()
     parts = []
     for wave in spec.waves:
         wave_tx = tx.where(F.col(wv) == wave).select("items")
@@ -50,7 +52,6 @@ def frequent_stacks(h: DataFrame, min_support: float = 0.05, spec: SurveySpec =
                 (F.col("freq") / F.lit(n)).alias("support"),
             )
         )
-    tx.unpersist()
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -59,7 +60,8 @@ def stack_association_rules(
 ) -> DataFrame:
     """Rules A -> c among frequent sets, with support, confidence and lift."""
     wv = spec.wave_column
-    tx = language_transactions(h, spec).persist()
+    checkpoint_dir(h.sparkSession)
+    tx = language_transactions(h, spec).checkpoint()
     parts = []
     for wave in spec.waves:
         wave_tx = tx.where(F.col(wv) == wave).select("items")
@@ -76,7 +78,6 @@ def stack_association_rules(
                 "lift",
             )
         )
-    tx.unpersist()
     return reduce(DataFrame.unionByName, parts)
 
 

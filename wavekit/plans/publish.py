@@ -37,22 +37,35 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def read_marker(spark: SparkSession, folder: str, prefix: str) -> str | None:
-    """The value of a ``<prefix><value>`` marker file in ``folder``, if any.
+def read_markers(spark: SparkSession, folder: str, prefix: str) -> set[str]:
+    """The values of all ``<prefix><value>`` marker files in ``folder``.
 
     Markers start with ``_``, so table scans and partition discovery skip them.
     """
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
-        return None
+        return set()
     names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return next((n[len(prefix):] for n in names if n.startswith(prefix)), None)
+    return {n[len(prefix):] for n in names if n.startswith(prefix)}
 
 
-def write_marker(spark: SparkSession, folder: str, prefix: str, value) -> None:
-    p, fs = _fs(spark, folder)
-    fs.mkdirs(p)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{prefix}{value}"), True).close()
+def read_marker(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The value of the one marker file with ``prefix`` in ``folder``, if any."""
+    return next(iter(read_markers(spark, folder, prefix)), None)
+
+
+def write_marker(spark: SparkSession, folder: str, prefix: str, value) -> str:
+    """Leave a ``<prefix><value>`` marker file in ``folder``; returns its path."""
+    path = posixpath.join(folder, f"{prefix}{value}")
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+    return path
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder; only for what the calling job itself has written."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
 
 
 def publish(

@@ -7,14 +7,16 @@ files untouched.
 The upsert target is partitioned by (SurveyYear, id bucket).  A batch only
 rewrites the buckets its keys hash to: those partitions are read (pruned by
 partition filters), combined with the batch, reduced to the latest
-submission per key, checkpointed (so the table can be overwritten while
-being read) and written back.  The bucket count is fixed per table and
+submission per key, stored in a folder beside them and written back from
+there.  A swap of partitions that was interrupted is repeated from that folder
+by the next batch, so no row is lost.  The bucket count is fixed per table and
 stored beside its data.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections import defaultdict
 from functools import reduce
 
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 from wavekit.operators.conform import harmonize, harmonize_with_time
 from wavekit.operators.submissions import latest_rows
 from wavekit.plans.publish import (
+    delete_path,
     ensure_partitioned_table,
     path_bytes,
     publish_partitions,
     read_marker,
+    read_markers,
     table_location,
     write_marker,
 )
-from wavekit.session import checkpoint_dir
 from wavekit.sources.waves import read_waves, table_path
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
@@ -39,6 +42,7 @@ PARTITIONED_TABLE = "harmonized_by_wave"
 UPSERT_TABLE = "latest_responses_table"
 BUCKET = "__bucket"
 BUCKETS_MARKER = "_id_buckets_"
+MERGED, PENDING, APPLIED = "_merged/", "_pending_", "_applied_"
 DEFAULT_BUCKETS = 64
 
 
@@ -81,6 +85,20 @@ def buckets_for_bytes(total_bytes: int, target_bytes: int = 512 * 1024 * 1024) -
     return max(1, -(-total_bytes // target_bytes))
 
 
+def finish_interrupted_swap(spark: SparkSession, table: str, spec: SurveySpec = DEFAULT_SPEC) -> None:
+    """Write partitions again whose replacement by an earlier batch didn't end.
+
+    A batch's merged rows are complete once its pending marker exists.  Until
+    this has run, a partition of the interrupted batch may be missing.
+    """
+    location = table_location(spark, table)
+    for batch in read_markers(spark, location, PENDING) - read_markers(spark, location, APPLIED):
+        publish_partitions(
+            spark.read.parquet(f"{location}/{MERGED}{batch}"), table, spec.wave_column, extra_partitions=(BUCKET,)
+        )
+        write_marker(spark, location, APPLIED, batch)
+
+
 def upsert_latest(
     batch: DataFrame,
     table: str = UPSERT_TABLE,
@@ -106,6 +124,7 @@ def upsert_latest(
     buckets = table_buckets(spark, table, buckets)
     incoming = batch.select(*columns).withColumn(BUCKET, _bucket(spec, buckets))
     ensure_partitioned_table(spark, table, incoming.schema, [spec.wave_column, BUCKET])
+    finish_interrupted_swap(spark, table, spec)
     touched = defaultdict(list)
     for row in incoming.select(spec.wave_column, BUCKET).distinct().collect():
         touched[row[0]].append(row[1])
@@ -117,13 +136,14 @@ def upsert_latest(
     )
     existing = spark.table(table).where(in_touched).select(*columns, BUCKET)
     combined = existing.unionByName(incoming)
-    checkpoint_dir(spark)
-    merged = (
-        latest_rows(combined, [*keys, BUCKET], spec.time_column)
-        .hint("rebalance", spec.wave_column, BUCKET)
-        .checkpoint()
-    )
-    publish_partitions(merged, table, spec.wave_column, extra_partitions=(BUCKET,))
+    merged = latest_rows(combined, [*keys, BUCKET], spec.time_column).hint("rebalance", spec.wave_column, BUCKET)
+    location, this = table_location(spark, table), uuid.uuid4().hex
+    stored = f"{location}/{MERGED}{this}"
+    merged.write.parquet(stored)
+    pending = write_marker(spark, location, PENDING, this)
+    publish_partitions(spark.read.parquet(stored), table, spec.wave_column, extra_partitions=(BUCKET,))
+    delete_path(spark, pending)
+    delete_path(spark, stored)
     return spark.table(table).select(*columns)
 
 
