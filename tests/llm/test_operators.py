@@ -215,13 +215,21 @@ def test_language_of_held_out_text(spark):
 
 
 def test_kneser_ney_probabilities_add_up(spark):
-    top = quality_model.SYMBOLS**quality_model.ORDER
-    counts = spark.createDataFrame([(i * i * 7919 % top, i % 6 + 1) for i in range(3000)], "gram long, n long").dropDuplicates(["gram"])
-    contexts = counts.selectExpr("gram div 32 as c").unionAll(spark.range(40).selectExpr("id * 104729 as c")).distinct()
-    every = contexts.select(F.explode(F.sequence(F.col("c") * 32, F.col("c") * 32 + 31)).alias("gram"))
-    sums = quality_model.probabilities(counts, every).groupBy(F.expr("gram div 32")).agg(F.sum("p").alias("s"), F.min("p").alias("p"))
-    low, high, least = sums.agg(F.min("s"), F.max("s"), F.min("p")).first()
-    assert abs(low - 1) < 1e-9 and abs(high - 1) < 1e-9 and least > 0
+    rnd = random.Random(3)
+    seen = sorted({(rnd.randint(101, 109), rnd.randint(201, 209), rnd.randint(1, 30)) for _ in range(600)})
+    rows = [(*run, rnd.randint(0, 4), rnd.randint(0, 4)) for run in seen]
+    rows = [r for r in rows if r[3] + r[4]]
+    model, unknown = quality_model.weights(spark.createDataFrame(rows, "a long, b long, c long, n1 long, n2 long"))
+    weight = {r["gram"]: (r["w0"], r["w1"], r["w2"]) for r in model.collect()}
+    signed = lambda x: (x + 2**63) % 2**64 - 2**63
+    turned = lambda x: (x << 23 | x >> 41) % 2**64
+    key = lambda *words: words[0] if len(words) == 1 else turned(key(*words[:-1])) ^ words[-1]
+    for view, counted in enumerate((lambda r: r[3] + r[4], lambda r: r[3], lambda r: r[4])):
+        of = lambda *words: weight.get(signed(key(*words)), (0, 0, 0))[view]
+        ends = {r[2] for r in rows if counted(r)} | {999}  # one is unknown
+        for a, b in ((101, 201), (103, 207), (109, 209), (777, 205), (777, 778)):
+            p = [np.exp(unknown[view] + of(c) + of(b) + of(b, c) + of(a, b) + of(a, b, c)) for c in ends]
+            assert abs(sum(p) - 1) < 1e-9 and min(p) > 0
 
 
 def test_perplexity_does_not_depend_on_what_is_broadcast(docs, monkeypatch):
@@ -243,6 +251,26 @@ def test_quality_keeps_text_like_trusted_text(spark, docs, rows):
     assert kept.columns == both.columns and {r["doc_id"] for r in kept.collect()} == {i for i, ok in verdict.items() if ok}
 
 
+def test_quality_needs_words_in_order_and_letters_in_place(spark):
+    """Sentences made up for the test; then with their words or letters dealt anew."""
+    rnd = random.Random(8)
+    letters = {"en": "abcdefghijklmnoprstuvw"}
+    rows, bad = [], []
+    for lang, alphabet in letters.items():
+        phrases = [["".join(rnd.choices(alphabet, k=rnd.randint(2, 8))) for _ in range(6)] for _ in range(40)]
+        gap = "" if lang == "zh" else " "
+        for _ in range(60):
+            words = [w for p in rnd.choices(phrases, k=20) for w in p]
+            rows.append((len(rows), gap.join(words), lang))
+            shuffled = gap.join(rnd.sample(words, len(words)))
+            other = dict(zip(alphabet, rnd.sample(alphabet, len(alphabet))))
+            bad += [(10_000 + len(bad), shuffled, lang), (10_001 + len(bad), "".join(other.get(c, c) for c in gap.join(words)), lang)]
+    docs = spark.createDataFrame(rows + bad, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 10000 and doc_id % 6 > 0").select("doc_id")
+    accepted = {r["doc_id"] for r in quality_model.judge_quality(docs, trusted).where("accepted").collect()}
+    assert accepted == {r[0] for r in rows}
+
+
 def test_empty_tables(none, spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     for found in (
