@@ -252,9 +252,9 @@ def test_quality_keeps_text_like_trusted_text(spark, docs, rows):
 
 
 def test_quality_needs_words_in_order_and_letters_in_place(spark):
-    """Sentences made up for the test; then with their words or letters dealt anew."""
+    """Sentences made up for the test, in three scripts; then with their words or letters dealt anew."""
     rnd = random.Random(8)
-    letters = {"en": "abcdefghijklmnoprstuvw"}
+    letters = {"en": "abcdefghijklmnoprstuvw", "ru": "абвгдежзиклмнопрстуфхц", "zh": "".join(map(chr, range(0x4E00, 0x4F00)))}
     rows, bad = [], []
     for lang, alphabet in letters.items():
         phrases = [["".join(rnd.choices(alphabet, k=rnd.randint(2, 8))) for _ in range(6)] for _ in range(40)]
