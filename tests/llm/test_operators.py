@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,15 +122,36 @@ def test_repeated_passages(docs, rows, monkeypatch):
     assert set(map(tuple, passage_dedup.remove_repeats(docs).collect())) == expected
 
 
-def test_shards_are_even(docs, rows):
-    got = sharding.hilbert_shards(docs, 4).collect()
+def test_shards_are_even(spark, docs, rows, tmp_path):
+    got = sharding.hilbert_shards(docs, 4)
+    assert got.columns == [*docs.columns, "curve", "shard", "slot"]
+    got = got.collect()
     slots = defaultdict(list)
     for r in got:
         slots[r["shard"]].append(r["slot"])
-        text = (rows[r["doc_id"]][1] or "").encode()
-        assert (r["size"], r["text_crc32"]) == (len(text) + 1, zlib.crc32(text))
+        assert r[: len(docs.columns)] == rows[r["doc_id"]]
     assert sorted(slots) == [0, 1, 2, 3] and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = sharding.document_shards(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in placed) == sorted(r[0] for r in rows)
+    for r in placed:
+        text = (rows[r["doc_id"]][1] or "").encode()
+        assert (r["size"], r["text_crc32"]) == (len(text) + 1, zlib.crc32(text))
+
+
+def test_filters_skip_files_of_shards(spark, tmp_path):
+    rnd = random.Random(6)
+    rows = [(i, "x" * n, rnd.choice(("en", "de", "fr")), rnd.choice("ABCDEF"), n) for i in range(3000) for n in [2 ** rnd.randint(1, 9)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    written = sharding.write_shards(docs, f"{tmp_path}/shards")
+    assert sorted(r[:5] for r in written.collect()) == rows
+    files = [pq.read_metadata(f).row_group(0) for f in tmp_path.glob("shards/shard=*/*.parquet")]
+    assert len(files) == 16
+    for k, name in ((2, "lang"), (3, "source"), (4, "n_chars")):
+        ranges = [f.column(k).statistics for f in files]
+        needed = {v: sum(s.min <= v <= s.max for s in ranges) for v in {r[k] for r in rows}}
+        assert min(needed.values()) <= 12, (name, needed)
 
 
 def test_hilbert_curve_visits_neighbours(spark):
