@@ -21,8 +21,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest id."""
-    return docs.join(exact_dedup.mark_repeats(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of rows with equal texts, keep one, with the smallest id; rows that repeat an id too are copies as well."""
+    same = ["copy_of_id", "copy_of_text"]
+    key = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).alias(same[0])
+    others = exact_dedup.mark_repeats(docs).where("not kept").select(key, F.col("text_sha256").alias(same[1]))
+    keyed = docs.select("*", key, exact_dedup.text_digest(F.col("text")).alias(same[1]))
+    return keyed.join(others, same, "left_anti").dropDuplicates(same).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
