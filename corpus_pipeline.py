@@ -38,7 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents until each source has its share; repeated ones occur twice."""
     draws = mixing.mix_sources(docs, mixing.quality_weights(spark, tables_dir)).where("draws > 0").select("doc_id", "draws")
-    drawn = docs.join(draws.distinct(), "doc_id")
+    draws = draws.groupBy(F.col("doc_id").alias("drawn_id")).agg(F.max("draws").alias("draws"))
+    drawn = docs.join(draws, docs["doc_id"].cast("long").eqNullSafe(draws["drawn_id"]))
     return drawn.withColumn("draw", F.explode(F.sequence(F.lit(1), F.col("draws").cast("int")))).select(*docs.columns)
 
 

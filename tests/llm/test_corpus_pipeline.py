@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from wavekit.llm import exact_dedup
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -11,3 +12,17 @@ def test_rows_given_twice_stay_once(spark):
     rows = [(1, "one text", "a"), (1, "one text", "a"), (2, "one  text", "a"), (2, "another", "a"), (3, None, "b"), (3, None, "b")]
     kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "")
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3], rows[4]]
+
+
+def test_documents_without_an_id_stay(spark, tmp_path):
+    rows = [(1, "one text", "a"), (2, "two", "a"), (None, "one text", "a"), (None, "lone text", "b"), (None, "lone text", "b"), (None, "third", "b")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    marked = exact_dedup.mark_repeats(docs).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(map(str, map(tuple, marked))) == sorted(map(str, [
+        (1, 1, 2, True), (None, 1, 2, False), (2, 2, 1, True), (None, None, 2, True), (None, None, 2, True), (None, None, 1, True)]))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+        if name != "pack":
+            assert {r["text"] for r in docs.collect()} == {"one text", "two", "lone text", "third"}, name
+    assert {r["doc_id"] for r in docs.collect()} == {1, 2, None}

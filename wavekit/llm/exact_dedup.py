@@ -19,6 +19,8 @@ from wavekit.session import checkpoint_dir, ship_package
 
 #: Distinct digests that one shard holds on average.
 SHARD_DIGESTS = 20_000
+#: Stands for a missing id, behind all others.
+NO_ID = 2**63 - 1
 
 _FOUND = pa.schema([("digest", pa.binary()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
 
@@ -93,16 +95,19 @@ def mark_repeats(docs: DataFrame, first_arrival: int | None = None) -> DataFrame
     for any division: doc_id, keep_id (smallest doc_id with an equal text),
     group_size, kept, text_sha256.  Null equals empty.  Rows
     that repeat a doc_id and its text count as one document each, and share
-    its verdict.
+    its verdict.  Documents without an id arrive, and come after all ids: they
+    are kept, with a null keep_id, if no document with an id has their text.
     """
     checkpoint_dir(docs.sparkSession)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(text_digest(F.col("text"))).alias("digest")).checkpoint()
     if first_arrival is None:
         low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
         first_arrival = ((low or 0) + (high or 0)) // 2
-    found = winners(ids.where(F.col("doc_id") < first_arrival), ids.where(F.col("doc_id") >= first_arrival))
+    ordered = F.coalesce("doc_id", F.lit(NO_ID))
+    arrives = F.col("doc_id").isNull() | (F.col("doc_id") >= first_arrival)
+    found = winners(ids.where(~arrives), ids.where(arrives).select(ordered.alias("doc_id"), "digest"))
     return ids.join(found, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"), "group_size", (ordered == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

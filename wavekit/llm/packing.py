@@ -60,7 +60,8 @@ def best_fit(sizes: list[int], lengths=LENGTHS, fixed_cost: int = FIXED_COST) ->
 def _pack(lengths, fixed_cost):
     def run(table: pa.Table) -> pa.Table:
         most = max(lengths)
-        ids, words = table.column("doc_id").to_numpy(), table.column("words").to_numpy()
+        given = table.column("doc_id")
+        ids, words = given.fill_null(-1).to_numpy(), table.column("words").to_numpy()
         pieces = np.maximum(1, -(-words // most))
         row = np.repeat(np.arange(len(ids)), pieces)
         piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -72,7 +73,7 @@ def _pack(lengths, fixed_cost):
         first = table.column("deal")[0].as_py() << 32
         none = [None] * (len(row) - full)
         return pa.table([
-            pa.array(ids[row]), pa.array(piece, pa.int32()), pa.array(piece * most), pa.array(size, pa.int32()),
+            given.take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(piece * most), pa.array(size, pa.int32()),
             pa.array([first + b for b in bins] + none, pa.int64()), pa.array([sized[b] for b in bins] + none, pa.int32()),
             pa.array(offsets + none, pa.int32()),
         ], schema=_PLACES)
