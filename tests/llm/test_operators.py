@@ -108,7 +108,7 @@ def test_exact_copies(docs, rows):
 def test_repeated_passages(docs, rows, monkeypatch):
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
-    expected = set()
+    expected, whole = set(), {}
     for i, t in texts.items():
         gone = np.zeros(len(t) + 1, bool)
         for k in range(len(t) - 199):
@@ -116,10 +116,14 @@ def test_repeated_passages(docs, rows, monkeypatch):
                 gone[k : k + 200] = True
         left = np.frombuffer(t, np.uint8)[~gone[:-1]].tobytes()
         spans = int(np.count_nonzero(gone[1:] < gone[:-1]))
+        edges = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
+        whole[i] = (left, list(zip(edges[::2], edges[1::2])))
         expected.add((i, len(t), int(gone.sum()), spans, hashlib.sha256(left).hexdigest()))
-    assert set(map(tuple, passage_dedup.remove_repeats(docs).collect())) == expected
+    cleaned = passage_dedup.remove_repeats(docs)
+    assert {r["doc_id"]: (bytes(r["kept"]), list(map(tuple, r["spans"]))) for r in cleaned.collect()} == whole
+    assert set(map(tuple, passage_dedup.summarize(cleaned).collect())) == expected
     monkeypatch.setattr(passage_dedup, "CROWDED", 1)
-    assert set(map(tuple, passage_dedup.remove_repeats(docs).collect())) == expected
+    assert set(map(tuple, passage_dedup.summarize(passage_dedup.remove_repeats(docs)).collect())) == expected
 
 
 def test_shards_are_even(spark, docs, rows, tmp_path):

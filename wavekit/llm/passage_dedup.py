@@ -186,28 +186,24 @@ def _passages(length: int):
 
 
 def _remove(batches):
-    import hashlib
-
     for batch in batches:
-        sizes, removed, spans, digests = [], [], [], []
+        sizes, kept, spans = [], [], []
         for text, found in zip(batch.column("text"), batch.column("found").to_pylist()):
             raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-            kept, done, gone, count = hashlib.sha256(), 0, 0, 0
+            merged = []
             for low, high in sorted((f["low"], f["high"]) for f in found or ()):
-                if low > done or not count:
-                    kept.update(raw[done:low])
-                    count, done = count + 1, low
-                gone += max(0, high - done)
-                done = max(done, high)
-            kept.update(raw[done:])
+                if merged and low <= merged[-1]["high"]:
+                    merged[-1]["high"] = max(merged[-1]["high"], high)
+                else:
+                    merged.append({"low": low, "high": high})
+            bounds = [0, *(x for span in merged for x in (span["low"], span["high"])), len(raw)]
             sizes.append(len(raw))
-            removed.append(gone)
-            spans.append(count)
-            digests.append(kept.hexdigest())
+            kept.append(b"".join(raw[x:y] for x, y in zip(bounds[::2], bounds[1::2])))
+            spans.append(merged)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-            pa.array(digests, pa.string()),
-        ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
+            pa.array(spans, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))),
+        ], ["doc_id", "n_bytes", "kept", "spans"])
 
 
 def repeated_stretches(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
@@ -248,17 +244,24 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored.  Passages are
     judged on the input, overlaps and the same document included.  Returns, per
-    row: doc_id, n_bytes, n_removed, n_spans (removed stretches) and
-    kept_sha256 (of the bytes that stay).  Null counts as empty; texts shorter
+    row: doc_id, n_bytes, kept (the bytes that stay) and spans (the removed
+    stretches in order, each from low up to high, without overlaps).  Null counts as empty; texts shorter
     than a passage stay whole.  Rows must differ in doc_id.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = repeated_stretches(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("found"))
     return docs.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        _remove, "doc_id long, n_bytes long, kept binary, spans array<struct<low:int,high:int>>")
+
+
+def summarize(cleaned: DataFrame) -> DataFrame:
+    """What ``remove_repeats`` did: doc_id, n_bytes, n_removed, n_spans, and kept_sha256 of the bytes that stay."""
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur twice."""
-    return remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return summarize(remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet")))
