@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wavekit.llm import (
-    exact_dedup, language_id, mixing, ngram_join, packing, passage_dedup, quality_model, sharding, topk_search, url_filter,
+    exact_dedup, language_id, mixing, ngram_join, packing, passage_dedup, perfect_hash, quality_model, sharding, topk_search, url_filter,
 )
 from wavekit.llm.components import connected
 from wavekit.llm.suffix_array import suffix_array
@@ -72,6 +72,16 @@ def test_suffix_array_orders_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_perfect_hash_of_any_size():
+    digests = np.frombuffer(b"".join(hashlib.sha256(b"document %d" % i).digest() for i in range(320)), perfect_hash.DIGEST)
+    for n in range(301):
+        seeds, slot = perfect_hash.build(digests[:n])
+        assert sorted(slot) == list(range(n))
+        slots = np.zeros(n, perfect_hash.DIGEST)
+        slots[slot] = digests[:n]
+        assert perfect_hash.look_up(digests, seeds, slots).tolist() == slot.tolist() + [-1] * (320 - n)
+
+
 def shingles(text):
     words = WORDS.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
