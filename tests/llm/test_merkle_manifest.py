@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from wavekit.llm import merkle_manifest
+from wavekit.llm.places import number
 
 SCHEMA = "doc_id long, source string, lang string, n_chars int, text string, received string, tree string, size long, place long"
 
@@ -78,5 +79,5 @@ def test_few_documents(spark):
 
 def test_only_every_third_level_is_stored(spark):
     leaves = spark.range(800).select(F.lit("t").alias("tree"), F.sha2(F.col("id").cast("string"), 256).alias("digest"), "id")
-    levels = merkle_manifest.stored_levels(merkle_manifest.number(leaves, "id"))
+    levels = merkle_manifest.stored_levels(number(leaves, "tree", "id"))
     assert [level.count() for level in levels] == [800, 30, 2, 1]

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavekit.llm.places import group_key, number
 from wavekit.session import checkpoint_dir
 
 #: Nodes that one node of the next level covers.
@@ -60,21 +61,6 @@ def _families(nodes: DataFrame) -> DataFrame:
     return out
 
 
-def number(rows: DataFrame, *order: str) -> DataFrame:
-    """Give each row of a tree its place, from 0, in the given order, and the tree's size.
-
-    Rows are sorted across all tasks, so a large tree is spread over many.
-    """
-    keys = ["tree", *order]
-    part = F.shiftright("at", 33).alias("part")  # the task that made the number
-    laid = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("at", F.monotonically_increasing_id()).checkpoint()
-    tree = Window.partitionBy("tree")
-    runs = laid.groupBy("tree", part).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).select(
-        "tree", "part", (F.sum("n").over(tree.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size"))
-    placed = laid.select("*", part).join(runs, ["tree", "part"])
-    return placed.select(*rows.columns, (F.col("at") + F.col("shift")).alias("place"), "size")
-
-
 def stored_levels(leaves: DataFrame) -> list[DataFrame]:
     """From numbered leaves (tree, place, size, digest) to each tree's root, by way of the stored levels.
 
@@ -145,14 +131,12 @@ def check_copies(docs: DataFrame, received: Mapping[str, str] | None = None) ->
     received = received or {}
     leaf = leaf_hash(*map(F.col, FIELDS))
     copy = leaf_hash(*[F.col(received.get(f, f)) for f in FIELDS]) if received else F.lit(None).cast("string")
-    # a prefix keeps the null source apart from the empty one, and before it
-    source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    leaves = docs.select(source.alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), leaf.alias("digest"), copy.alias("copy"))
+    leaves = docs.select(group_key("source").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), leaf.alias("digest"), copy.alias("copy"))
     leaves = leaves.withColumn("copy", F.when(F.col("copy") != F.col("digest"), F.col("copy"))).checkpoint()
 
-    levels = stored_levels(number(leaves, "doc_id", "digest"))
+    levels = stored_levels(number(leaves, "tree", "doc_id", "digest"))
     roots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest")
-    top = stored_levels(number(roots, "source"))
+    top = stored_levels(number(roots, "tree", "source"))
     root = top[-1].select("tree", F.array().cast(PROOF).alias("proof"), F.col("digest").alias("root"))
     above = add_proofs(top, root).select(F.col("source").alias("tree"), "proof", "root", F.col("digest").alias("subroot")).checkpoint()
     return add_proofs(levels, above).select(
