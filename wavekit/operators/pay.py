@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavekit.functions.lists import listed_items
 from wavekit.functions.parsing import experience_band
+from wavekit.operators.profile import country_key
 from wavekit.operators.submissions import latest_raw
+from wavekit.session import checkpoint_dir, ship_package
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
 # Pay is CompYearly when it is one or more ASCII digits only.
@@ -99,3 +102,26 @@ def approx_compensation_quantiles(
         spec.wave_column, "Country", "n",
         F.col("__q")[0].cast("bigint").alias("p50"), F.col("__q")[1].cast("bigint").alias("p90"),
     )
+
+
+def language_pay_premium(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Median pay of each language's users, relative to the median of their peers.
+
+    Peers share wave, country (whatever its spelling) and professional experience.
+    People without peers, or without pay above 0, are left out.
+    """
+    from wavekit.operators.reports import null_safe_join
+
+    wv, lang = spec.wave_column, spec.language_column
+    spark = next(iter(waves.values())).sparkSession
+    checkpoint_dir(spark)
+    ship_package(spark)
+    pays = latest_pay(waves, ("YearsCodePro", "Country", lang), spec).where("pay > 0").select(
+        wv, "pay", experience_band("YearsCodePro", spec).alias("band"), "Country",
+        F.array_distinct(listed_items(lang, spec.list_separator, spec.na_tokens)).alias("held")).checkpoint()
+    keys = pays.select("Country").distinct().withColumn("country_key", country_key("Country"))
+    pays = null_safe_join(pays, keys, ["Country"]).drop("Country")
+    peers = [wv, "band", "country_key"]
+    usual = exact_quantiles(pays, peers, "pay", {"usual": 0.5}).where("n > 1").drop("n")
+    relative = null_safe_join(pays, usual, peers).select(wv, F.explode("held").alias("language"), (F.col("pay") / F.col("usual")).alias("relative"))
+    return exact_quantiles(relative, [wv, "language"], "relative", {"relative_pay": 0.5})

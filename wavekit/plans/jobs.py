@@ -10,7 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavekit.operators import answers, approx, models, pay, profile, reports, stacks, submissions, usage
+from wavekit.operators import (
+    answers,
+    approx,
+    comments,
+    models,
+    pay,
+    privacy,
+    profile,
+    recommend,
+    renames,
+    reports,
+    stacks,
+    submissions,
+    tidy,
+    usage,
+    versions,
+    weighting,
+)
 from wavekit.operators.conform import harmonize
 from wavekit.plans.publish import publish
 from wavekit.sources.waves import read_codebook, read_waves
@@ -19,6 +36,7 @@ from wavekit.spec import DEFAULT_SPEC
 HARMONIZED_TABLE = "harmonized_responses"
 USAGE_TABLE = "explode_language_data"
 FIRST_CHOICE_TABLE = "Primary_language_data"
+RELEASE_TABLE = "public_responses"
 
 
 def harmonized(spark: SparkSession, tables_dir: str, spec=DEFAULT_SPEC) -> DataFrame:
@@ -91,6 +109,11 @@ def codebook_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.codebook_coverage(spark, read_codebook(spark, tables_dir), read_waves(spark, tables_dir))
 
 
+def column_rename_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that vanished after a wave against the new ones, by what they hold."""
+    return renames.column_rename_candidates(read_waves(spark, tables_dir))
+
+
 def codebook_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.codebook_changes(read_codebook(spark, tables_dir))
 
@@ -105,6 +128,11 @@ def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return submissions.latest_responses(read_waves(spark, tables_dir))
 
 
+def response_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each respondent's answers, when it was valid and what changed."""
+    return versions.response_history(read_waves(spark, tables_dir))
+
+
 def wave_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return submissions.wave_quality_summary(read_waves(spark, tables_dir))
 
@@ -221,6 +249,53 @@ def approx_compensation_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return pay.approx_compensation_quantiles(read_waves(spark, tables_dir))
 
 
+def language_pay_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay of each language's users, relative to peers of equal country and experience."""
+    return pay.language_pay_premium(read_waves(spark, tables_dir))
+
+
+# ------------------------------------------------- answers, weights, privacy
+
+def tidy_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondent, question and item of all waves' latest answers, with the question's wording."""
+    return tidy.tidy_answers(read_codebook(spark, tables_dir), read_waves(spark, tables_dir))
+
+
+def survey_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondents' weights that give all waves the same mix of countries and ages."""
+    return weighting.survey_weights(read_waves(spark, tables_dir))
+
+
+def language_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's yearly change in share: how much comes from who answered, how much from changed use."""
+    return weighting.language_change_drivers(read_waves(spark, tables_dir))
+
+
+def reidentification_risk(spark: SparkSession, tables_dir: str, personal=privacy.PERSONAL_ANSWERS) -> DataFrame:
+    """How many respondents each combination of personal answers singles out."""
+    return privacy.reidentification_risk(read_waves(spark, tables_dir), personal)
+
+
+def public_release(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Responses in which at least ``k`` people look the same; published as a table."""
+    return publish(privacy.public_release(read_waves(spark, tables_dir), k), RELEASE_TABLE)
+
+
+def language_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Languages for each respondent that people with similar ones use."""
+    return recommend.language_recommendations(read_waves(spark, tables_dir), k)
+
+
+def language_destinations(spark: SparkSession, tables_dir: str, d: float = 0.85) -> DataFrame:
+    """Where each language's users want to go, and where that leads in the long run."""
+    return recommend.language_destinations(read_waves(spark, tables_dir), d)
+
+
+def comment_keywords(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Words typical of the comments of people who found the survey easy, or difficult."""
+    return comments.comment_keywords(read_waves(spark, tables_dir, waves=("2023", "2024")), k)
+
+
 # ------------------------------------------------------------ estimates
 
 def approx_language_users(spark: SparkSession, tables_dir: str) -> DataFrame:
