@@ -61,8 +61,8 @@ class Space:
         spare = np.sqrt(np.maximum(0, self.longest - (vectors**2).sum(axis=1)))
         return vectors @ self._weights[:-1] + spare[:, None] * self._weights[-1]
 
-    def project_query(self, vector: np.ndarray) -> np.ndarray:
-        return vector @ self._weights[:-1]
+    def project_queries(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors @ self._weights[:-1]
 
     def read(self, column) -> np.ndarray:
         """A list column as rows of one width; shorter vectors end in zeros."""
@@ -155,51 +155,61 @@ class Block:
         self.low, self.high = np.minimum.reduceat(self.places, starts), np.maximum.reduceat(self.places, starts)
         self.leaves = list(zip(starts.tolist(), [*starts[1:].tolist(), len(self.ids)]))
 
-    def search(self, own: int, query: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, np.ndarray, float]:
-        """The best ``k`` for a query, and the squared distance of the last one; all within ``reach`` of it."""
-        at = self.space.project_query(query)
-        away = (np.maximum(0, np.maximum(self.low - at, at - self.high)) ** 2).sum(axis=1)
-        length = query @ query + self.space.longest
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for leaf in np.argsort(away, kind="stable").tolist():
-            if away[leaf] > self.limit * reach:
-                break
+    def search(self, own: np.ndarray, queries: np.ndarray, reaches: np.ndarray, k: int):
+        """For each query its best ``k`` here (ids and scores), and the squared distance within which all of these lie.
+
+        Leaves are opened by their distance from the projected queries, each for
+        those queries that still need it.
+        """
+        at = self.space.project_queries(queries)
+        away = sum(np.maximum(0, np.maximum(low - x[:, None], x[:, None] - high)) ** 2 for low, high, x in zip(self.low.T, self.high.T, at.T))
+        length = (queries**2).sum(axis=1) + self.space.longest
+        # some more than k are kept, as these sums are rounded differently from place to place
+        kept = 2 * k + 1
+        best, rows, reaches = np.full((len(own), kept), -np.inf), np.zeros((len(own), kept), np.int64), reaches.copy()
+        for leaf in np.argsort(away.min(axis=0), kind="stable").tolist():
+            open_to = np.flatnonzero(away[:, leaf] <= self.limit * reaches)
             a, b = self.leaves[leaf]
-            near = (((self.places[a:b] - at) ** 2).sum(axis=1) <= self.limit * reach) & (self.ids[a:b] != own)
-            ids = np.concatenate((ids, self.ids[a:b][near]))
+            scores = queries[open_to] @ self.vectors[a:b].T
+            scores[own[open_to, None] == self.ids[a:b]] = -np.inf
+            better = (scores > best[open_to].min(axis=1, keepdims=True)).any(axis=1)
+            open_to, scores = open_to[better], np.concatenate((best[open_to[better]], scores[better]), axis=1)
+            top = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+            best[open_to] = found = np.take_along_axis(scores, top, axis=1)
+            rows[open_to] = np.where(top < kept, np.take_along_axis(rows[open_to], np.minimum(top, kept - 1), axis=1), top - kept + a)
+            # the distance of the k-th, and a little more for rounding
+            last = np.partition(found, kept - k, axis=1)[:, kept - k]
+            reaches[open_to] = np.minimum(reaches[open_to], np.maximum(0, length[open_to] - 2 * last) + 1e-9 * length[open_to])
+        out = []
+        for query, row, score in zip(queries, rows, best):
+            row = row[score > -np.inf]
             # summed row by row, so that equal vectors have equal scores
-            scores = np.concatenate((scores, (self.vectors[a:b][near] * query).sum(axis=1)))
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                # a little more than the distance, for rounding
-                reach = min(reach, max(0.0, length - 2 * scores[-1]) + 1e-9 * length)
-        return ids, scores, reach
+            ids, exact = self.ids[row], (self.vectors[row] * query).sum(axis=1)
+            order = np.lexsort((ids, -exact))[:k]
+            out.append((ids[order], exact[order]))
+        return out, reaches
 
 
 def _searches(batches, space: Space, limit: float, k: int):
-    """Index blocks with packed queries -> (query id, its vector, what was found)."""
+    """Index blocks with packed queries -> (query ids, their vectors, what was found for each, their reaches)."""
     for batch in batches:
         for row in batch.to_pylist():
-            block = Block(row, space, limit)
             ids = np.frombuffer(row["q_ids"], np.int64)
-            vectors, reaches = np.frombuffer(row["q_vectors"]).reshape(len(ids), -1), np.frombuffer(row["q_reaches"])
-            yield [(own, query, block.search(own, query, k, reach)) for own, query, reach in zip(ids.tolist(), vectors, reaches.tolist())]
+            queries = np.frombuffer(row["q_vectors"]).reshape(len(ids), -1)
+            yield ids, queries, *Block(row, space, limit).search(ids, queries, np.frombuffer(row["q_reaches"]), k)
 
 
 def _route(space: Space, limit: float, k: int, regions: np.ndarray, low: np.ndarray, high: np.ndarray):
     """Searched home blocks -> each query with its reach and the regions that it needs."""
 
     def run(batches):
-        for found in _searches(batches, space, limit, k):
+        for ids, queries, _, reaches in _searches(batches, space, limit, k):
             needed = []
-            for _, query, (_, _, reach) in found:
-                at = space.project_query(query)
+            for at, reach in zip(space.project_queries(queries), reaches):
                 away = (np.maximum(0, np.maximum(low - at, at - high)) ** 2).sum(axis=1)
                 needed.append(regions[away <= limit * reach])
             yield pa.RecordBatch.from_arrays([
-                pa.array([own for own, _, _ in found], pa.int64()), pa.array([query for _, query, _ in found], pa.list_(pa.float64())),
-                pa.array([reach for _, _, (_, _, reach) in found]), pa.array(needed, pa.list_(pa.int32())),
+                pa.array(ids), pa.array(list(queries), pa.list_(pa.float64())), pa.array(reaches), pa.array(needed, pa.list_(pa.int32())),
             ], ["vec_id", "v", "reach", "regions"])
 
     return run
@@ -207,10 +217,10 @@ def _route(space: Space, limit: float, k: int, regions: np.ndarray, low: np.ndar
 
 def _hits(space: Space, limit: float, k: int):
     def run(batches):
-        for found in _searches(batches, space, limit, k):
+        for ids, _, found, _ in _searches(batches, space, limit, k):
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat([own for own, _, _ in found], [len(hit[0]) for _, _, hit in found]).astype(np.int64)),
-                pa.array(np.concatenate([hit[0] for _, _, hit in found])), pa.array(np.concatenate([hit[1] for _, _, hit in found])),
+                pa.array(np.repeat(ids, [len(hits) for hits, _ in found])), pa.array(np.concatenate([hits for hits, _ in found])),
+                pa.array(np.concatenate([scores for _, scores in found])),
             ], ["query_id", "vec_id", "score"])
 
     return run
