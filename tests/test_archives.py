@@ -16,6 +16,7 @@ from wavekit.operators import records as rec
 from wavekit.operators.conform import ContractViolation
 from wavekit.plans import etl
 from wavekit.sources.archives import extract_members, parse_member_records
+from wavekit.streaming import jobs as streams
 
 HEADERS = {
     "2020": "Respondent,Age,Employment,EdLevel,Country,YearsCode,YearsCodePro,DevType,"
@@ -158,9 +159,62 @@ def test_a_damaged_member_fails_alone(spark, tmp_path):
         status = {(r["path"].rsplit("/", 1)[1], r["member"][15:-4]): r["status"] for r in extract_members(df, out).collect()}
         assert status == {("bad.zip", "public"): "FAILED", ("bad.zip", "schema"): "SUCCESS",
                           (good[1], "public"): "SUCCESS", (good[1], "schema"): "SUCCESS"}
+    left = [name for _, _, files in os.walk(tmp_path) for name in files if not name.endswith(".crc")]
+    assert sorted(left) == ["survey_results_public.csv"] + ["survey_results_schema.csv"] * 2
     assert parse_member_records(df, "survey_results_public.csv").count() == 2
 
 
+def test_a_write_error_is_no_fault_of_the_archive(spark, tmp_path):
+    """A file where a folder should be made stops the job; without it all archives land."""
+    df = archives_df(spark, good_archives())
+    obstacle = tmp_path / "wave=2022"
+    obstacle.write_text("in the way")
+    with pytest.raises(Exception, match="wave=2022"):
+        extract_members(df, str(tmp_path)).collect()
+    obstacle.unlink()
+    assert {r["status"] for r in extract_members(df, str(tmp_path)).collect()} == {"SUCCESS"}
+
+
+def test_a_stream_lands_every_archive_after_a_write_error(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    archives_df(spark, good_archives()).coalesce(1).write.parquet(f"{folder}/archives.parquet")
+    landing = streams._paths(spark, "resume_archive_ingest", folder)[1]
+    os.makedirs(landing)
+    obstacle = os.path.join(landing, "wave=2023")
+    with open(obstacle, "w") as f:
+        f.write("in the way")
+    with pytest.raises(Exception):
+        streams.resume_archive_ingest(spark, folder)
+    os.unlink(obstacle)
+    for _ in range(2):
+        rows = streams.resume_archive_ingest(spark, folder).collect()
+        assert len(rows) == 10 and {r["status"] for r in rows} == {"SUCCESS"}
+
+
+def test_bytes_that_are_not_text_are_reported(spark):
+    text = response_csv("2021", [row(1), row(2, country="M\u00fcnchen"), row(3)]).replace("M\u00fcnchen".encode(), b"M\xfcnchen")
+    df = archives_df(spark, [("2021", "latin.zip", zipped({"survey_results_public.csv": text}))])
+    records = parse_member_records(df, "survey_results_public.csv")
+    assert [tuple(r[2:]) for r in rec.contract_violations(records).collect()] == [(2, "2", "malformed")]
+    assert sorted(r["ResponseId"] for r in rec.conform_records(records).collect()) == [1, 3]
+
+
+def test_codebooks_and_drift_of_archives(spark, tmp_path):
+    """Two archives of a wave, one with a further column and another codebook."""
+    more = response_csv("2021", [row(5)]).replace(b"SubmittedAt\n", b"SubmittedAt,Extra\n").replace(b"10:00:00\n", b"10:00:00,x\n")
+    book = b'qid,qname,question,type,selector\nQ1,Age,"How old, in years?",MC,SAVR\nQ2,Extra,"Say ""why""",TE,TE\n'
+    items = [good_archives()[1], ("2021", "more.zip", zipped({"survey_results_public.csv": more, "survey_results_schema.csv": book}))]
+    archives_df(spark, items).coalesce(1).write.parquet(f"{tmp_path}/archives.parquet")
+    books = sorted(tuple(r)[1:] for r in etl.parse_archived_codebooks(spark, str(tmp_path)).collect())
+    assert books == [
+        ("2021", "Q1", "Age", "How old are you?", "MC", "SAVR"), ("2021", "Q1", "Age", "How old, in years?", "MC", "SAVR"),
+        ("2021", "Q2", "Extra", 'Say "why"', "TE", "TE")]
+    drift = {r["column_name"]: tuple(r)[2:] for r in etl.archive_schema_drift(spark, str(tmp_path)).collect()}
+    assert drift == {**{c: (2, 2) for c in HEADERS["later"].split(",")}, "Extra": (1, 2)}
+    raw = {r["fields"]["ResponseId"]: r["fields"] for r in etl.land_raw_waves(spark, str(tmp_path)).collect()}
+    assert set(raw) == {"1", "2", "5"} and raw["5"]["Extra"] == "x" and "Extra" not in raw["1"]
+
+
 def test_malformed_and_huge_records(spark, tmp_path):
     huge = "x" * (70 << 20)
     items = good_archives()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tests.test_archives import CODEBOOK, archives_df, zipped
 from wavekit.operators import records as rec
 from wavekit.plans import etl, landed
 
@@ -33,3 +34,13 @@ def test_the_narrowest_fitting_type_wins(spark):
     files = spark.createDataFrame([("2021", list(rows[0]), "p")], "wave string, columns array<string>, file string")
     got = {r["column_name"]: r["type"] for r in landed.raw_types(files, records).collect()}
     assert got == {"i": "int", "b": "bigint", "d": "double", "t": "timestamp", "o": "boolean", "s": "string", "n": "string"}
+
+
+def test_any_archive_name_and_header_case(spark, tmp_path):
+    """Made-up archives: a name with brackets, and two headers that differ in case only."""
+    member = lambda text: zipped({"survey_results_public.csv": text, "survey_results_schema.csv": CODEBOOK})
+    items = [("2021", "export[1] *{a}.zip", member(b"ResponseId,Country,country\n1,A,b\n")), ("2021", "b.zip", member(b"ResponseId,Country\n2,C\n"))]
+    archives_df(spark, items).coalesce(1).write.parquet(f"{tmp_path}/archives.parquet")
+    assert [tuple(r) for r in landed.load_landed_waves(spark, str(tmp_path)).collect()] == [("2021", 2, 2, 3)]
+    rows = spark.table("landed_wave_2021").select("ResponseId", "Country", "country_2").collect()
+    assert sorted(map(tuple, rows)) == [(1, "A", "b"), (2, "C", None)]

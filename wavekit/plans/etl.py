@@ -18,7 +18,7 @@ from wavekit.operators import reports
 from wavekit.operators.conform import ContractViolation, clean
 from wavekit.plans.publish import publish, publish_partitions
 from wavekit.session import checkpoint_dir, output_dir
-from wavekit.sources.archives import extract_members, parse_member_records
+from wavekit.sources.archives import extract_members, parse_landed_records, parse_member_records
 from wavekit.sources.waves import read_archives
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
@@ -132,11 +132,12 @@ def run_pipeline(
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
     spark = archives.sparkSession
     checkpoint_dir(spark)
-    manifest = extract_members(archives, out_dir or landing_dir(spark), spec=spec).checkpoint()
+    folder = out_dir or landing_dir(spark)
+    manifest = extract_members(archives, folder, spec=spec).checkpoint()
     check_waves(manifest, spec)
     rec.require_headers(manifest, spec)
     needed = {spec.stored_name(wave, name) for wave in spec.waves for name in spec.contract_columns}
-    records = parse_member_records(archives, spec.response_member, needed).checkpoint()
+    records = parse_landed_records(manifest, folder, spec.response_member, needed).checkpoint()
     rejected = rec.contract_violations(records, spec)
     if on_invalid == "fail":
         check_records(rejected, spec)

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import io
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavekit.plans.etl import landing_dir
 from wavekit.plans.publish import publish
-from wavekit.session import checkpoint_dir, qualified, ship_package
-from wavekit.sources.archives import extract_members, read_records
+from wavekit.session import checkpoint_dir
+from wavekit.sources.archives import extract_members, parse_landed_records
 from wavekit.sources.waves import read_archives
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
@@ -25,37 +22,29 @@ RAW_TYPES = {
 }
 
 
-def _parse(batches):
-    for batch in batches:
-        for path, wave, content in zip(*(batch.column(c) for c in ("path", "wave", "content"))):
-            fields = [x for x, _ in read_records(pa.BufferReader(content.as_buffer()) if content.is_valid else io.BytesIO())]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([path.as_py()] * len(fields), pa.string()), pa.array([wave.as_py()] * len(fields), pa.string()),
-                pa.array(fields, pa.map_(pa.string(), pa.string())),
-            ], ["path", "wave", "fields"])
-
-
 def landed_files(spark: SparkSession, tables_dir: str, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Land the archives' response files: (wave, columns, file), one row per landed file."""
-    folder = qualified(spark, landing_dir(spark))
+    """Land the archives' response files: the manifest rows (see ``extract_members``) of those that landed."""
     checkpoint_dir(spark)
-    landed = extract_members(read_archives(spark, tables_dir), folder, (spec.response_member,), spec)
-    # the last three parts of a landed path lie below the landing folder
-    file = F.concat(F.lit(folder + "/"), F.substring_index("landed", "/", -3))
-    return landed.where("status = 'SUCCESS'").select("wave", "columns", file.alias("file")).checkpoint()
+    landed = extract_members(read_archives(spark, tables_dir), landing_dir(spark), (spec.response_member,), spec)
+    return landed.where("status = 'SUCCESS'").checkpoint()
+
+
+def landed_records(files: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Every record in the listed files, by each file's own header."""
+    return parse_landed_records(files, landing_dir(files.sparkSession), spec.response_member).checkpoint()
 
 
-def landed_records(files: DataFrame) -> DataFrame:
-    """(path, wave, fields) of every record in the listed files, by each file's own header."""
-    spark = files.sparkSession
-    ship_package(spark)
-    paths = [r["file"] for r in files.select("file").collect()]
-    if not paths:
-        return spark.createDataFrame([], "path string, wave string, fields map<string,string>")
-    content = spark.read.format("binaryFile").load(paths)
-    wave = F.regexp_extract("path", r"wave=(\d{4})", 1)
-    return content.select("path", wave.alias("wave"), "content").mapInArrow(
-        _parse, "path string, wave string, fields map<string,string>").checkpoint()
+def table_columns(names: list[str]) -> dict[str, str]:
+    """A table's column for each header name; of names that differ in case only, later ones get a number."""
+    taken, out = set(), {}
+    for name in names:
+        column, n = name, 1
+        while column.lower() in taken:
+            n += 1
+            column = f"{name}_{n}"
+        taken.add(column.lower())
+        out[name] = column
+    return out
 
 
 def raw_types(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -72,7 +61,9 @@ def load_landed_waves(spark: SparkSession, tables_dir: str, spec: SurveySpec = D
     """Store each wave's landed records as a typed table ``landed_wave_YYYY``.
 
     Every record stays, under the names of its file's header; nothing is
-    renamed or cleaned.  Returns files, rows and columns per wave.
+    renamed or cleaned.  Table columns can't differ in case only, so further
+    headers of that kind get a number (see ``table_columns``).  Returns files,
+    rows and columns per wave.
     """
     files = landed_files(spark, tables_dir, spec)
     records = landed_records(files)
@@ -81,7 +72,8 @@ def load_landed_waves(spark: SparkSession, tables_dir: str, spec: SurveySpec = D
         types.setdefault(r["wave"], []).append((r["column_name"], r["type"]))
     for wave, columns in types.items():
         own = records.where(F.col("wave") == wave)
-        publish(own.select(*[F.col("fields")[name].try_cast(kind).alias(name) for name, kind in columns]), f"landed_wave_{wave}")
+        stored = table_columns([name for name, _ in columns])
+        publish(own.select(*[F.col("fields")[name].try_cast(kind).alias(stored[name]) for name, kind in columns]), f"landed_wave_{wave}")
     counted = records.groupBy("wave").agg(F.count(F.lit(1)).alias("rows"))
     names = files.select("wave", F.explode("columns").alias("c")).groupBy("wave").agg(F.count_distinct("c").cast("int").alias("columns"))
     return files.groupBy("wave").agg(F.count(F.lit(1)).alias("files")).join(counted, "wave", "left").join(names, "wave", "left").select(
