@@ -73,8 +73,6 @@ def withdraw(
     if not cohorts.isEmpty():
         concerned = null_safe_join(spark.table(harmonized_table), cohorts, cohort, "left_semi")
         for table, report in ((jobs.USAGE_TABLE, reports.usage_report), (jobs.FIRST_CHOICE_TABLE, reports.first_choice_report)):
-            stored = spark.table(table)
-            others = null_safe_join(stored, cohorts, cohort, "left_anti")
-            publish(others.unionByName(report(concerned, spec)).select(*stored.columns).checkpoint(), table)
+            publish(reports.renew_cohorts(spark.table(table), report(concerned, spec), cohorts).checkpoint(), table)
     return before.join(counted("rows_after"), ["table_name", wv], "left").select(
         "table_name", wv, "rows_before", F.coalesce("rows_after", F.lit(0).cast("long")).alias("rows_after"))
