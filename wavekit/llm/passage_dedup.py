@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavekit.llm.steps import Steps
 from wavekit.llm.suffix_array import suffix_array
 from wavekit.llm.words import IS_SPACE, mix, powers, raw_text, slices
 from wavekit.session import checkpoint_dir, ship_package
@@ -214,17 +215,18 @@ def repeated_stretches(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     ship_package(docs.sparkSession)
     found = docs.mapInArrow(_describe(length), "doc_id long, start int, size int, route long, piece long, again boolean")
     routes = found.groupBy("route").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("twice")).where("n > 1 or twice")
-    shared = found.join(routes.select("route"), "route", "left_semi").checkpoint()
+    steps = Steps(docs.sparkSession)
+    shared = steps.keep("shared", found.join(routes.select("route"), "route", "left_semi"))
 
     texts = shared.groupBy("route", "piece").agg(
         F.count(F.lit(1)).alias("copies"), F.max("again").alias("again"), F.min(F.struct("doc_id", "start", "size")).alias("at"))
-    texts = texts.checkpoint()
+    texts = steps.keep("texts", texts)
     kinds = texts.groupBy("route").agg(F.count(F.lit(1)).alias("kinds"))
     wanted = texts.join(kinds, "route").where("kinds > 1 or (again and copies = 1)").select(
         "at.*", "route", "piece", (F.col("kinds") > CROWDED).alias("crowded"))
     by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "route", "piece", "crowded")).alias("wanted"))
-    cut = docs.join(by_doc, "doc_id").select("text", "wanted").mapInArrow(
-        _cut, "route long, piece long, crowded boolean, bytes binary").checkpoint()
+    cut = steps.keep("cut", docs.join(by_doc, "doc_id").select("text", "wanted").mapInArrow(
+        _cut, "route long, piece long, crowded boolean, bytes binary"))
     shards = max(1, -(-cut.count() // SHARD_PIECES))
     sorted_ = cut.where("not crowded").groupBy(F.pmod(F.xxhash64("route"), F.lit(shards))).applyInArrow(
         _sort_shard(length), "route long, piece long, low int, high int")
@@ -235,8 +237,10 @@ def repeated_stretches(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     # a piece with copies is covered whole
     whole = texts.where("copies > 1").select("route", "piece", F.lit(0).alias("low"), F.col("at.size").alias("high"))
     partly = sorted_.unionAll(counted).join(whole.select("route", "piece"), ["route", "piece"], "left_anti")
-    return shared.join(whole.unionAll(partly), ["route", "piece"]).select(
-        "doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+    found = steps.keep("found", shared.join(whole.unionAll(partly), ["route", "piece"]).select(
+        "doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
+    steps.drop("shared", "texts", "cut")
+    return found
 
 
 def remove_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
