@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -17,6 +18,7 @@ from wavekit.llm import (
     exact_dedup, language_id, mixing, ngram_join, packing, passage_dedup, perfect_hash, quality_model, sharding, topk_search, url_filter,
 )
 from wavekit.llm.components import connected
+from wavekit.llm.steps import Steps
 from wavekit.llm.suffix_array import suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, n long, size string, route int"
@@ -168,6 +170,16 @@ def test_filters_skip_files_of_shards(spark, tmp_path):
         assert min(needed.values()) <= 12, (name, needed)
 
 
+def test_most_sources_skip_half_of_the_files(spark, tmp_path):
+    rnd = random.Random(7)
+    sources = [f"src{i}" for i in range(20)] + ["src0"] * 10
+    rows = [(i, "x" * 2 ** rnd.randint(1, 9), rnd.choice(("en", "de", "fr", "es")), rnd.choice(sources), 1) for i in range(8000)]
+    sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int"), f"{tmp_path}/shards")
+    ranges = [pq.read_metadata(f).row_group(0).column(3).statistics for f in tmp_path.glob("shards/shard=*/*.parquet")]
+    needed = {s: sum(r.min <= s <= r.max for r in ranges) for s in set(sources)}
+    assert sum(n <= len(ranges) / 2 for n in needed.values()) > len(needed) / 2, needed
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     n = F.col("id")
     cells = spark.range(4096).select((n % 16).alias("x"), (n / 16 % 16).cast("int").alias("y"), (n / 256).cast("int").alias("z"))
@@ -208,6 +220,24 @@ def test_packing_is_whole_and_tight(docs, rows):
         assert places[0][2] == min(x for x in packing.LENGTHS if x >= end)
 
 
+def test_packing_beats_a_single_length():
+    """Made-up lengths, from a few words to a full sequence."""
+    rnd = np.random.default_rng(9)
+    sizes = sorted(np.minimum(8192, np.exp(rnd.normal(5.5, 1.5, 4000)).astype(int) + 1).tolist(), reverse=True)
+    spent, used = {}, Counter()
+    for lengths in (packing.LENGTHS, *[(x,) for x in packing.LENGTHS if x >= sizes[0]]):
+        bins, offsets, capacities = packing.best_fit(sizes, lengths)
+        fill = Counter()
+        for size, b, offset in zip(sizes, bins, offsets):
+            assert offset == fill[b]
+            fill[b] += size
+        assert all(fill[b] <= c for b, c in enumerate(capacities))
+        spent[lengths] = sum(map(packing.sequence_cost, capacities))
+        used[lengths] = len(set(capacities))
+    assert used[packing.LENGTHS] >= 4
+    assert spent[packing.LENGTHS] < 0.95 * min(cost for lengths, cost in spent.items() if lengths != packing.LENGTHS)
+
+
 def test_top_k_is_exact(spark, monkeypatch):
     rnd = np.random.default_rng(3)
     x = rnd.normal(0, 0.2, (300, 12)).round(2)
@@ -225,6 +255,26 @@ def test_top_k_is_exact(spark, monkeypatch):
     assert topk_search.top_k(few, F.col("vec_id") % 50 == 0).count() == 2
 
 
+def labelled(spark):
+    """Made-up addresses with their labels."""
+    unwanted = ["casino-royal", "bestcasino", "free-bets-now", "sportsbets", "free-spins", "free-money", "casino-live", "bets-and-odds"]
+    wanted = ["museum", "library", "weather", "gardening", "thenews", "townhall", "cooking", "science", "history", "theatre", "nation"]
+    rows = [(f"{start}{name}.test/{path}", label) for names, label in ((unwanted, "unwanted"), (wanted, "wanted"))
+            for name in names for start, path in (("http://", "en/12"), ("https://www.", "de/77.html"), ("", "es/3"))]
+    return spark.createDataFrame([*rows, (None, "wanted"), ("http://x.test", None)], "url string, label string")
+
+
+def test_addresses_of_unseen_hosts(spark):
+    """Addresses are learned on some hosts and judged on others."""
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "labelled_urls.parquet"))
+    host = F.regexp_replace(F.lower(F.regexp_extract("url", r"^(?:[^:/]*://)?([^/?#:]*)", 1)), r"^(www|m|blog)\.", "")
+    table = table.withColumn("held_out", F.pmod(F.xxhash64(host), F.lit(4)) == 0)
+    pages = table.where("held_out and url like '%://%'").select(F.col("url_id").alias("page_id"), "url", "label")
+    got = url_filter.judge_urls(pages, url_filter.train(table.where("not held_out")), rules=(("none.invalid/", "block"),))
+    right = got.join(pages, "page_id").select(F.avg(((F.col("verdict") == "block") == (F.col("label") == "unwanted")).cast("int"))).first()[0]
+    assert right >= 0.85, right
+
+
 def test_urls(spark):
     urls = {
         "http://a.com/x": ("a.com", "/x", "com/", "allow"), "http://b.Example.com/en/1?q": ("b.example.com", "/en/1", "example.com/en/", "block"),
@@ -233,7 +283,8 @@ def test_urls(spark):
         "http://free-casino-bets.org/en/": ("free-casino-bets.org", "/en/", None, "block"), "no address": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("features", F.lit(1))
-    got = url_filter.judge_urls(pages, url_filter.train(url_filter.labelled_addresses(spark)))
+    got = url_filter.judge_urls(pages, url_filter.train(labelled(spark)))
+    assert url_filter.judge_urls(pages.limit(0), url_filter.train(labelled(spark))).collect() == []
     assert [tuple(r) for r in got.orderBy("page_id").select("host", "path", "rule", "verdict").collect()] == list(urls.values())
 
 
@@ -255,7 +306,7 @@ def test_kneser_ney_probabilities_add_up(spark):
     seen = sorted({(rnd.randint(101, 109), rnd.randint(201, 209), rnd.randint(1, 30)) for _ in range(600)})
     rows = [(*run, rnd.randint(0, 4), rnd.randint(0, 4)) for run in seen]
     rows = [r for r in rows if r[3] + r[4]]
-    model, unknown = quality_model.weights(spark.createDataFrame(rows, "a long, b long, c long, n1 long, n2 long"))
+    model, unknown = quality_model.weights(spark.createDataFrame(rows, "a long, b long, c long, n1 long, n2 long"), Steps(spark))
     weight = {r["gram"]: (r["w0"], r["w1"], r["w2"]) for r in model.collect()}
     signed = lambda x: (x + 2**63) % 2**64 - 2**63
     turned = lambda x: (x << 23 | x >> 41) % 2**64

@@ -2,12 +2,15 @@
 
 Longest pieces go first, each into the fullest open sequence that still has
 room.  Where none has, a sequence opens in the size that costs least per word
-it can expect to hold.  In the end every sequence shrinks to the smallest
+it can expect to hold: long sequences cost more attention, short ones leave gaps
+that no later piece fits.  In the end every sequence shrinks to the smallest
 permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from wavekit.session import checkpoint_dir, ship_package
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 #: What a sequence costs besides its length, in words.
 FIXED_COST = 32
+#: The length at which attention costs as much as all else.
+ATTENTION = 24_576
 #: Documents packed together.
 GROUP_ROWS = 50_000
 
@@ -28,14 +33,20 @@ _PLACES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa
                      ("bin_id", pa.int64()), ("capacity", pa.int32()), ("offset", pa.int32())])
 
 
+def sequence_cost(length: int, fixed_cost: int = FIXED_COST) -> float:
+    """What it costs to train on a sequence, in words: attention grows with the square of its length."""
+    return fixed_cost + length + length**2 / ATTENTION
+
+
 def best_fit(sizes: list[int], lengths=LENGTHS, fixed_cost: int = FIXED_COST) -> tuple[list[int], list[int], list[int]]:
     """Place sizes, given longest first: (each one's bin, each one's offset, each bin's capacity)."""
     lengths = sorted(lengths)
     rooms: dict[int, list[int]] = {}
     open_rooms = 0  # bit r is set while a bin has exactly r words of room
     bins, offsets, sized, filled = [], [], [], []
-    to_come = sum(sizes)
-    for size in sizes:
+    falling = [-size for size in sizes]
+    words_from = np.append(np.cumsum(sizes[::-1], dtype=np.int64)[::-1], 0).tolist()  # in this piece and those after it
+    for n, size in enumerate(sizes, 1):
         fitting = open_rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -43,14 +54,15 @@ def best_fit(sizes: list[int], lengths=LENGTHS, fixed_cost: int = FIXED_COST) ->
             if not rooms[room]:
                 open_rooms &= ~(1 << room)
         else:
-            room = min((x for x in lengths if x >= size), key=lambda x: ((x + fixed_cost) / min(x, to_come), x))
+            # the rest of a sequence can only be filled by later pieces that fit in it
+            held = lambda x: size + min(x - size, words_from[max(n, bisect_left(falling, size - x))])
+            room = min((x for x in lengths if x >= size), key=lambda x: (sequence_cost(x, fixed_cost) / held(x), x))
             chosen = len(sized)
             sized.append(room)
             filled.append(0)
         bins.append(chosen)
         offsets.append(filled[chosen])
         filled[chosen] += size
-        to_come -= size
         if room > size:
             rooms.setdefault(room - size, []).append(chosen)
             open_rooms |= 1 << (room - size)

@@ -22,24 +22,6 @@ RULES = (
     ("net/fr/", "block"),
 )
 
-#: Labelled addresses that the default model learns from, all invented.
-UNWANTED = """
-casino-royal.test/en/12 www.casino-bonus.test/win/now bestcasino.test/de/77.html m.win-big-casino.test/en/4 casino-live.test/fr/310
-free-bets-now.test/es/18 blog.sportsbets.test/en/505 bets-and-odds.test/en/12 free-spins.test/slots www.free-money.test/fr/64
-cheap-meds.test/en/300 pills-online.test/order cheap-pharmacy.test/de/21 m.buy-pills.test/fr/7 www.cheap-watches.test/es/83.html
-ads-track.test/en/931 track-ads.test/pixel blog.adserver.test/fr/15 www.ads-click.test/es/3 popup-ads.test/de/42
-spam-farm.test/en/450 link-farm.test/de/8 m.spam-site.test/en/55 seo-spam.test/es/617.html www.content-farm.test/fr/29
-adult-x.test/en/703 www.adult-cams.test/de/5 xxx-adult.test/en/18 adult-dating.test/fr/92 blog.x-adult.test/es/240
-""".split()
-WANTED = """
-museum.test/en/12 www.library.test/catalogue/now theuniversity.test/de/77.html m.weather.test/en/4 gardening.test/fr/310
-thenews.test/es/18 blog.national-archive.test/en/505 townhall.test/en/12 cooking.test/recipes www.science.test/fr/64
-theatre.test/en/300 thering.test/lectures interesting.test/de/21 m.thething.test/fr/7 www.history.test/es/83.html
-thenation.test/en/931 hospital.test/hours blog.thestation.test/fr/15 www.thread.test/es/3 therein.test/de/42
-nations.test/en/450 election.test/de/8 m.thethird.test/en/55 bakery.test/es/617.html www.another.test/fr/29
-integration.test/en/703 www.linux-help.test/de/5 open-data.test/en/18 translation.test/fr/92 blog.other.test/es/240
-""".split()
-
 #: Length of the character n-grams, and how many places they are hashed to.
 GRAMS, PLACES = (3, 4), 1 << 14
 
@@ -76,22 +58,20 @@ def _features(pages: DataFrame) -> DataFrame:
     )
 
 
-def labelled_addresses(spark: SparkSession) -> DataFrame:
-    """(url, label): the small table of addresses, 1 for unwanted ones."""
-    listed = lambda urls, label: F.transform(F.split(F.lit(" ".join(urls)), " "), lambda u: F.struct(
-        F.concat(F.lit("http://"), u).alias("url"), F.lit(label).alias("label")))
-    return spark.range(1).select(F.inline(F.concat(listed(UNWANTED, 1.0), listed(WANTED, 0.0))))
-
-
 def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the regression to (url, label)."""
-    host, path = address_parts(F.col("url"))
-    rows = _features(labelled.select("label", host.alias("host"), path.alias("path"))).select("label", "features")
-    return LogisticRegression(regParam=0.01, maxIter=50).fit(rows.coalesce(1))
+    """Fit the regression to a small table (url, label), whose label is 'unwanted' or else.
+
+    Addresses may lack a scheme here.  Null addresses or labels are left out.
+    """
+    url = F.when(F.contains("url", F.lit("://")), F.col("url")).otherwise(F.concat(F.lit("http://"), "url"))
+    host, path = address_parts(url)
+    known = labelled.where("url is not null and label is not null")
+    rows = _features(known.select((F.col("label") == "unwanted").cast("double").alias("label"), host.alias("host"), path.alias("path")))
+    return LogisticRegression(regParam=0.01, maxIter=50).fit(rows.select("label", "features").coalesce(1))
 
 
 def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules=RULES) -> DataFrame:
-    """Allow or block each page: page_id, host, path, rule, verdict, block_score.
+    """Allow or block each page: page_id, host, path, rule, verdict, and the model's block_score.
 
     ``pages`` needs page_id and url; other columns are ignored.  A rule's
     verdict comes before the model's.  Null addresses, or without ``://``, have
@@ -103,9 +83,12 @@ def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules=RULES) ->
     score = vector_to_array("probability")[1]
     return model.transform(rows).select(
         "page_id", "host", "path", matching_rule(F.col("host"), F.col("path"), rules).alias("rule"), score.alias("block_score")
-    ).withColumn("verdict", F.coalesce(verdicts[F.col("rule")], F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")))
+    ).select(
+        "page_id", "host", "path", "rule",
+        F.coalesce(verdicts[F.col("rule")], F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")).alias("verdict"), "block_score")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict for every page."""
-    return judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), train(labelled_addresses(spark)))
+    """A verdict for every page, learned from the labelled addresses."""
+    read = lambda name: spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return judge_urls(read("pages"), train(read("labelled_urls")))
