@@ -5,6 +5,7 @@ All strings here are generated for the test.
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,3 +40,15 @@ def test_usage_plan_combines_before_every_exchange(spark, sf001):
     for i, line in enumerate(lines):
         if line.startswith("Exchange hashpartitioning"):
             assert lines[i + 1].startswith("HashAggregate"), lines[i : i + 2]
+
+
+@pytest.mark.parametrize("name", [
+    "language_share_by_wave", "language_share_trend", "language_rank_by_wave", "language_pivot_by_wave", "country_respondents",
+    "age_distribution", "edlevel_by_age", "approx_top_languages", "compensation_by_experience",
+])
+def test_each_wave_is_read_once(spark, sf001, name):
+    from wavekit.plans import jobs
+
+    spark.catalog.clearCache()
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 5

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavekit.functions.lists import split_items
-from wavekit.operators.usage import tagged_items
+from wavekit.operators.usage import items_and_whole, tagged_items
 from wavekit.spec import DEFAULT_SPEC, SurveySpec
 
 
@@ -38,15 +38,13 @@ def approx_top_languages(h: DataFrame, min_share: float = 0.05, spec: SurveySpec
     an exact count trivially meets any error bound an estimate would.
     """
     wv = spec.wave_column
-    items = h.select(
-        wv, F.explode(F.array_distinct(split_items(spec.language_column, spec.list_separator))).alias("item")
-    )
-    per_row = items.groupBy(wv, "item").agg(F.count(F.lit(1)).alias("f"))
-    n = h.groupBy(wv).agg(F.count(F.lit(1)).alias("N"))
+    held = F.array_distinct(split_items(spec.language_column, spec.list_separator))
+    counted = h.select(wv, F.explode(items_and_whole(held)).alias("language")).groupBy(wv, "language").agg(F.count(F.lit(1)).alias("f"))
+    rows = F.max(F.when(F.col("language").isNull(), F.col("f"))).over(Window.partitionBy(wv))
     return (
-        per_row.join(n, wv)
-        .where(F.col("f") >= F.lit(min_share) * F.col("N"))
-        .select(wv, F.col("item").alias("language"), F.col("f").cast("double").alias("estimated_rows"))
+        counted.withColumn("n", rows)
+        .where(F.col("language").isNotNull() & (F.col("f") >= F.lit(min_share) * F.col("n")))
+        .select(wv, "language", F.col("f").cast("double").alias("estimated_rows"))
     )
 
 

@@ -37,17 +37,18 @@ def latest_pay(waves: dict[str, DataFrame], columns=(), spec: SurveySpec = DEFAU
     ).where(F.col("pay").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, keys, value: str, qs: dict) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys, value: str, qs: dict, mean: str | None = None) -> DataFrame:
     """Linear-interpolation quantiles (position 1 + q(n-1)) per group.
 
-    ``qs`` maps an output name to q.  Returns keys, n and one column per q.
+    ``qs`` maps an output name to q.  Returns keys, n and one column per q, and
+    the average under the name ``mean``, if given.
     """
     keys = list(keys)
     counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
     group = Window.partitionBy(*keys)
     running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counted.select(
-        *keys, value,
+        *keys, value, "__c",
         F.sum("__c").over(running).alias("__cum"),
         F.sum("__c").over(group).alias("__n"),
     )
@@ -60,6 +61,8 @@ def exact_quantiles(df: DataFrame, keys, value: str, qs: dict) -> DataFrame:
             F.min(F.when(F.col("__cum") >= hi, F.col(value))).alias(f"__hi_{name}"),
             F.first(pos - lo).alias(f"__f_{name}"),
         ]
+    if mean:
+        aggs.append((F.sum(F.col(value).cast("double") * F.col("__c")) / F.sum("__c")).alias(mean))
     picked = cum.groupBy(*keys).agg(*aggs)
     return picked.select(
         *keys, "n",
@@ -68,6 +71,7 @@ def exact_quantiles(df: DataFrame, keys, value: str, qs: dict) -> DataFrame:
             .cast("double").alias(name)
             for name in qs
         ],
+        *([mean] if mean else []),
     )
 
 
@@ -75,11 +79,7 @@ def compensation_by_experience(waves: dict[str, DataFrame], spec: SurveySpec = D
     """Median and mean pay per wave and professional-experience band."""
     wv = spec.wave_column
     pays = latest_pay(waves, ("YearsCodePro",), spec).withColumn("band", experience_band("YearsCodePro", spec))
-    med = exact_quantiles(pays, [wv, "band"], "pay", {"median_pay": 0.5})
-    mean = pays.groupBy(wv, "band").agg(F.avg("pay").alias("mean_pay"))
-    from wavekit.operators.reports import null_safe_join
-
-    return null_safe_join(med, mean, [wv, "band"]).select(wv, "band", "n", "median_pay", "mean_pay")
+    return exact_quantiles(pays, [wv, "band"], "pay", {"median_pay": 0.5}, mean="mean_pay")
 
 
 def compensation_by_country(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:

@@ -110,8 +110,17 @@ def respondents_per_wave(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataF
     )
 
 
-def _wave_respondents(h: DataFrame, spec: SurveySpec) -> DataFrame:
-    return h.groupBy(spec.wave_column).agg(F.count_distinct(spec.id_column).alias("__wave_n"))
+def respondents_with_total(h: DataFrame, group, keys, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Distinct respondents per (group, keys), with those of the whole group as ``total``, in one pass.
+
+    Both are counted by grouping sets.  The window that brings them together runs
+    over counts, not over rows.
+    """
+    group, keys = list(group), list(keys)
+    counted = h.groupingSets([[*group, *keys], group], *group, *keys).agg(
+        F.count_distinct(spec.id_column).alias("respondents"), (F.grouping_id() > 0).alias("__whole"))
+    total = F.max(F.when(F.col("__whole"), F.col("respondents"))).over(Window.partitionBy(*group))
+    return counted.withColumn("total", total).where(~F.col("__whole")).drop("__whole")
 
 
 def country_respondents(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -121,22 +130,15 @@ def country_respondents(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFr
     country) by wave, never raw rows.
     """
     wv = spec.wave_column
-    per = h.groupBy(wv, "Country").agg(F.count_distinct(spec.id_column).alias("respondents"))
-    out = per.join(_wave_respondents(h, spec), wv)
     rank = F.dense_rank().over(Window.partitionBy(wv).orderBy(F.col("respondents").desc()))
-    return out.select(
-        wv, "Country", "respondents",
-        (F.col("respondents") / F.col("__wave_n")).alias("share"),
-        rank.cast("int").alias("rank"),
-    )
+    return respondents_with_total(h, [wv], ["Country"], spec).select(
+        wv, "Country", "respondents", (F.col("respondents") / F.col("total")).alias("share"), rank.cast("int").alias("rank"))
 
 
 def age_distribution(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     wv = spec.wave_column
-    per = h.groupBy(wv, "Age").agg(F.count_distinct(spec.id_column).alias("respondents"))
-    return per.join(_wave_respondents(h, spec), wv).select(
-        wv, "Age", "respondents", (F.col("respondents") / F.col("__wave_n")).alias("share")
-    )
+    return respondents_with_total(h, [wv], ["Age"], spec).select(
+        wv, "Age", "respondents", (F.col("respondents") / F.col("total")).alias("share"))
 
 
 def experience_distribution(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -148,13 +150,8 @@ def experience_distribution(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> Da
 def edlevel_by_age(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Respondents per (wave, age, education) and their share of the age group."""
     wv = spec.wave_column
-    per = h.groupBy(wv, "Age", "EdLevel").agg(F.count_distinct(spec.id_column).alias("respondents"))
-    by_age = h.groupBy(wv, "Age").agg(F.count_distinct(spec.id_column).alias("__age_n"))
-    from wavekit.operators.reports import null_safe_join
-
-    return null_safe_join(per, by_age, [wv, "Age"]).select(
-        wv, "Age", "EdLevel", "respondents", (F.col("respondents") / F.col("__age_n")).alias("share")
-    )
+    return respondents_with_total(h, [wv, "Age"], ["EdLevel"], spec).select(
+        wv, "Age", "EdLevel", "respondents", (F.col("respondents") / F.col("total")).alias("share"))
 
 
 def cohort_rollup(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -184,19 +181,21 @@ def employment_mix(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
 
 # ------------------------------------------------------------ language shares
 
+def items_and_whole(items: F.Column) -> F.Column:
+    """The items with a NULL in front, which stands for the row itself when items are counted."""
+    return F.concat(F.array(F.lit(None).cast("string")), F.coalesce(items, F.array().cast("array<string>")))
+
+
 def language_share_by_wave(h: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    """Share of answering respondents holding each language item, per wave."""
+    """Share of answering respondents holding each language item, per wave, in one pass."""
     wv = spec.wave_column
-    held = holdings(h, spec.language_column, spec)
-    per = held.groupBy(wv, F.col("item").alias("language")).agg(F.count(F.lit(1)).alias("respondents"))
-    answered = (
-        h.where(F.col(spec.language_column).isNotNull())
-        .groupBy(wv)
-        .agg(F.count_distinct(spec.id_column).alias("answered"))
-    )
-    return per.join(answered, wv).select(
-        wv, "language", "respondents", "answered", (F.col("respondents") / F.col("answered")).alias("share")
-    )
+    answers = h.where(F.col(spec.language_column).isNotNull())
+    held = answers.select(
+        wv, spec.id_column, F.explode(items_and_whole(split_items(spec.language_column, spec.list_separator))).alias("language")).distinct()
+    per = held.groupBy(wv, "language").agg(F.count(F.lit(1)).alias("respondents"))
+    answered = F.max(F.when(F.col("language").isNull(), F.col("respondents"))).over(Window.partitionBy(wv))
+    return per.withColumn("answered", answered).where("language is not null").select(
+        wv, "language", "respondents", "answered", (F.col("respondents") / F.col("answered")).alias("share"))
 
 
 def _year_before(column: str, wave_column: str) -> F.Column:
