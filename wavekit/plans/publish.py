@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wavekit.session import warehouse_dir
 
@@ -126,11 +127,14 @@ def publish_partitions(
     ordered = df.select(*spark.table(table).columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    written = Observation()
     try:
-        ordered.write.mode("overwrite").insertInto(table)
+        # the write itself tells which partitions got rows
+        observed = ordered.observe(written, F.collect_set(partition_column).alias("values")) if expected else ordered
+        observed.write.mode("overwrite").insertInto(table)
         if expected:
             found = {r[0] for r in spark.table(table).select(partition_column).distinct().collect()}
-            now = {r[0] for r in df.select(partition_column).distinct().collect()}
+            now = set(written.get["values"])
             rest = ", ".join(
                 f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in ordered.schema if f.name != partition_column
             )
