@@ -203,6 +203,47 @@ def test_mix_reaches_targets(docs, rows):
     assert set(map(tuple, mixing.mix_sources(docs.repartition(5)).collect())) == set(map(tuple, got.values()))
 
 
+def test_mix_targets_by_hand(spark):
+    """What is cut from sources at their limit goes to the others by weight, one round after the other."""
+    rnd = random.Random(12)
+    for _ in range(3):
+        sizes = {name: rnd.choice((3, 40, 500, 6000)) for name in [*"bcdaé", None]}
+        order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+        weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
+        target, open_, left = {}, set(order), 1.5 * sum(sizes.values())
+        while open_:
+            shares = {s: left * weight[s] / sum(weight[x] for x in open_) for s in open_}
+            full = {s for s in open_ if shares[s] > 2 * sizes[s]} or open_
+            for s in full:
+                target[s] = min(shares[s], 2 * sizes[s])
+                left -= target[s]
+            open_ = open_ - full
+        rows = [(10 * i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())]
+        got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        assert {list(sizes)[r["doc_id"] // 10]: r["target"] for r in got} == pytest.approx(target)
+
+
+def test_repeated_rows_are_mixed_and_grouped_alike(spark, docs, rows):
+    twice = docs.unionAll(docs)
+    taken = defaultdict(list)
+    for r in mixing.mix_sources(twice).collect():
+        taken[r["doc_id"]].append(r["taken"])
+    assert all(len(t) == 2 and t[0] == t[1] for t in taken.values())
+    once = Counter(map(tuple, ngram_join.similar_documents(docs).collect()))
+    assert Counter(map(tuple, ngram_join.similar_documents(twice).collect())) == once + once
+
+
+def test_passages_of_rows_without_an_id(spark):
+    """A passage repeated between rows with and without ids goes everywhere; lone texts stay."""
+    rnd = random.Random(13)
+    letters = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    shared = letters(300)
+    texts = [shared, letters(20) + shared, letters(400), letters(400)]
+    docs = spark.createDataFrame([(1, texts[0]), (None, texts[1]), (None, texts[2]), (2, texts[3])], "doc_id long, text string")
+    got = sorted((r["doc_id"] is None, r["doc_id"] or 0, r["kept"].decode()) for r in passage_dedup.remove_repeats(docs).collect())
+    assert got == sorted([(False, 1, ""), (True, 0, texts[1][:20]), (True, 0, texts[2]), (False, 2, texts[3])])
+
+
 def test_packing_is_whole_and_tight(docs, rows):
     got = packing.pack_documents(docs).collect()
     words = Counter()

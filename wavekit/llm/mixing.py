@@ -88,7 +88,8 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, seed: int = 1
         (F.col("before") + F.col("words") <= F.col("left")).alias("whole"), (F.col("before") < F.col("left")).alias("some"),
     )
     edge = rows.where("some and not whole")
-    total = F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    # rows with equal ids count together
+    total = F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id"))
     edge = edge.withColumn("drawn", F.col("before") + total <= F.col("left"))
     rows = rows.where("not some or whole").withColumn("drawn", F.col("whole")).unionByName(edge).checkpoint()
     # one more document closes what is left of the target best

@@ -202,7 +202,7 @@ def _remove(batches):
             kept.append(b"".join(raw[x:y] for x, y in zip(bounds[::2], bounds[1::2])))
             spans.append(merged)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
+            batch.column("given_id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
             pa.array(spans, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))),
         ], ["doc_id", "n_bytes", "kept", "spans"])
 
@@ -250,12 +250,14 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     judged on the input, overlaps and the same document included.  Returns, per
     row: doc_id, n_bytes, kept (the bytes that stay) and spans (the removed
     stretches in order, each from low up to high, without overlaps).  Null counts as empty; texts shorter
-    than a passage stay whole.  Rows must differ in doc_id.
+    than a passage stay whole.  Ids must not be shared by different texts; rows
+    without an id are told apart by their texts.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    given = F.col("doc_id").cast("long")
+    docs = docs.select(given.alias("given_id"), F.coalesce(given, F.xxhash64("text")).alias("doc_id"), "text")
     found = repeated_stretches(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("found"))
-    return docs.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
+    return docs.join(found, "doc_id", "left").select("given_id", "text", "found").mapInArrow(
         _remove, "doc_id long, n_bytes long, kept binary, spans array<struct<low:int,high:int>>")
 
 
