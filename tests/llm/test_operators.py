@@ -292,6 +292,12 @@ def test_top_k_is_exact(spark, monkeypatch):
         expected |= {(q, n, i, -s) for n, (s, i) in enumerate(best, 1)}
     monkeypatch.setattr(topk_search, "BLOCK_VECTORS", 70)
     assert set(map(tuple, topk_search.top_k(vectors, F.col("vec_id") % 50 == 0).collect())) == expected
+    # several groups of several blocks each; copies of queries for each group aren't broadcast
+    for name, size in (("BLOCK_VECTORS", 20), ("BLOCK_QUERIES", 1), ("GROUP_BLOCKS", 4), ("GROUP_QUERIES", 2), ("SPREAD", 1)):
+        monkeypatch.setattr(topk_search, name, size, raising=False)
+    found = topk_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+    assert set(map(tuple, found.collect())) == expected
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
     few = vectors.where("vec_id < 3 OR vec_id >= 900")
     assert topk_search.top_k(few, F.col("vec_id") % 50 == 0).count() == 2
 
