@@ -156,6 +156,11 @@ def test_shards_are_even(spark, docs, rows, tmp_path):
         assert (r["size"], r["text_crc32"]) == (len(text) + 1, zlib.crc32(text))
 
 
+def test_level_bounds_count_all_values(spark):
+    docs = spark.range(12_000).selectExpr("format_string('site%05d', id) AS source")
+    assert sharding.value_bounds(docs, "source") == [f"site{i:05d}" for i in range(800, 12_000, 800)]
+
+
 def test_filters_skip_files_of_shards(spark, tmp_path):
     rnd = random.Random(6)
     rows = [(i, "x" * n, rnd.choice(("en", "de", "fr")), rnd.choice("ABCDEF"), n) for i in range(3000) for n in [2 ** rnd.randint(1, 9)]]

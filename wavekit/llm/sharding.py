@@ -16,8 +16,6 @@ from wavekit.session import checkpoint_dir, output_dir
 
 #: Bits per dimension: each is quantised to 16 levels.
 BITS = 4
-#: Distinct values of a column that its levels are fitted to.
-BOUND_VALUES = 10_000
 #: Rows of one curve cell that are numbered together.
 RUN_ROWS = 100_000
 #: Most rows that are written to one file.
@@ -68,15 +66,25 @@ def hilbert_index(x: Column, y: Column, z: Column, bits: int = BITS) -> Column:
 def value_bounds(docs: DataFrame, column: str) -> list[str]:
     """Values that cut a column's range into levels of about equal numbers of rows.
 
-    They come from at most ``BOUND_VALUES`` distinct values, picked by hash.
+    All rows count.  Distinct values are sorted across all tasks, and only the
+    few that can begin a level are collected.
     """
-    counts = docs.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    found = sorted(map(tuple, counts.orderBy(F.xxhash64(column), column).limit(BOUND_VALUES).collect()), key=lambda r: r[0].encode())
-    levels, total, seen, out = (1 << BITS) - 1, sum(n for _, n in found), 0, []
-    for value, n in found:
-        if seen * levels >= (len(out) + 1) * total:
+    levels = (1 << BITS) - 1
+    counts = docs.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    part = F.shiftright("at", 33).alias("part")  # the task that made the number
+    laid = counts.repartitionByRange("value").sortWithinPartitions("value").withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    sums = laid.groupBy(part).agg(F.sum("n").alias("m"))  # a row for each task
+    ahead = sums.select("part", (F.sum("m").over(Window.orderBy("part")) - F.col("m")).alias("ahead"), F.sum("m").over(Window.partitionBy()).alias("total"))
+    before = F.sum("n").over(Window.partitionBy("part").orderBy("at")) - F.col("n") + F.col("ahead")
+    placed = laid.select("value", "n", "at", part).join(F.broadcast(ahead), "part").select(
+        "value", "part", (before * levels).alias("reached"), "total").withColumn("level", F.expr("reached div total"))
+    # a level begins at one of the first values that reach it
+    first = F.row_number().over(Window.partitionBy("part", "level").orderBy("value"))
+    firsts = placed.where("level > 0").withColumn("nth", first).where(F.col("nth") <= levels)
+    out = []
+    for value, level in sorted(((r["value"], r["level"]) for r in firsts.select("value", "level").collect()), key=lambda r: r[0].encode()):
+        if level > len(out):
             out.append(value)
-        seen += n
     return out
 
 
