@@ -133,6 +133,13 @@ def test_equal_columns_overlap_fully(spark):
     assert column_rename_candidates({"1": old, "2": old}).collect() == []
 
 
+def test_recommendations_shuffle_no_candidates(spark):
+    found = jobs.language_recommendations(spark, folder("sf0.001"))
+    assert found.count() > 0
+    # ranking happens inside each respondent's row
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
 def test_language_destinations(spark, sub):
     """The long-run shares against the solution of the linear equations."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavekit.functions.lists import listed_items, split_items
@@ -18,24 +18,34 @@ from wavekit.spec import DEFAULT_SPEC, SurveySpec
 def language_recommendations(waves: dict[str, DataFrame], k: int = 5, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """The ``k`` languages nearest to what each respondent uses, of those they don't use.
 
-    A language's score is the sum of its similarity with each language used.  All
-    who use the same set get the same answer, so it is worked out once per set.
+    A language's score is the sum of its similarity with each language used.  The
+    table of similarities, which grows with the questionnaire only, goes to the
+    respondents, so their rows never multiply.
     """
     wv, rid = spec.wave_column, spec.id_column
-    checkpoint_dir(next(iter(waves.values())).sparkSession)
     pairs = language_similarity(harmonize(waves, spec), spec)
     near = pairs.select(wv, F.explode(F.array(
         F.struct(F.col("language_a").alias("used"), F.col("language_b").alias("language"), "jaccard"),
         F.struct(F.col("language_b").alias("used"), F.col("language_a").alias("language"), "jaccard"))).alias("p")).select(wv, "p.*")
+    # per wave its languages, and for each one used the similarities with all of them, in the same order
+    listed = near.groupBy(wv, "used").agg(F.map_from_entries(F.collect_list(F.struct("language", "jaccard"))).alias("near"))
+    listed = listed.groupBy(wv).agg(F.array_sort(F.collect_list("used")).alias("languages"), F.collect_list(F.struct("used", "near")).alias("rows"))
+    similar = listed.select(wv, "languages", F.map_from_entries(F.transform("rows", lambda r: F.struct(
+        r["used"], F.transform("languages", lambda x: F.coalesce(F.try_element_at(r["near"], x), F.lit(0.0)))))).alias("near"))
+
     held = F.array_sort(F.array_distinct(split_items(spec.language_column, spec.list_separator)))
-    units = latest_responses(waves, spec).where(F.col(spec.language_column).isNotNull()).select(wv, rid, held.alias("held")).checkpoint()
-    sets = units.select(wv, "held").distinct()
-    scores = sets.select(wv, "held", F.explode("held").alias("used")).join(near, [wv, "used"]).where(
-        ~F.array_contains("held", F.col("language"))).groupBy(wv, "held", "language").agg(F.round(F.sum("jaccard"), 9).alias("score"))
-    order = Window.partitionBy(wv, "held").orderBy(F.desc("score"), "language")
-    best = scores.where("score > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    listed = best.groupBy(wv, "held").agg(F.array_sort(F.collect_list(F.struct("rank", "language", "score"))).alias("best"))
-    return units.join(listed, [wv, "held"]).select(wv, rid, F.inline("best"))
+    units = latest_responses(waves, spec).where(F.col(spec.language_column).isNotNull()).select(wv, rid, held.alias("held"))
+    total = F.aggregate("held", F.transform("languages", lambda _: F.lit(0.0)), lambda sums, used: F.coalesce(
+        F.zip_with(sums, F.try_element_at("near", used), lambda a, b: a + b), sums))
+    scores = F.zip_with("languages", total, lambda x, s: F.struct((-s).alias("order"), x.alias("language")))
+    others = F.filter(scores, lambda s: (s["order"] < 0) & ~F.array_contains("held", s["language"]))
+    ranked = units.join(F.broadcast(similar), wv).select(wv, rid, F.sort_array(others).alias("others"))
+    # rounding is slow and can change places only among scores this close to the last one that counts
+    last = F.coalesce(F.try_element_at("others", F.lit(k))["order"], F.lit(0.0)) + 2e-9
+    near_best = ranked.select(wv, rid, "others", last.alias("last")).select(wv, rid, F.filter("others", lambda s: s["order"] <= F.col("last")).alias("others"))
+    rounded = F.transform("others", lambda s: F.struct((-F.round(-s["order"], 9)).alias("order"), s["language"].alias("language")))
+    best = near_best.select(wv, rid, F.posexplode(F.slice(F.sort_array(F.filter(rounded, lambda s: s["order"] < 0)), 1, k)).alias("place", "best"))
+    return best.select(wv, rid, (F.col("place") + 1).alias("rank"), "best.language", (-F.col("best.order")).alias("score"))
 
 
 def long_run_shares(moves: pd.DataFrame, languages: list[str], d: float) -> np.ndarray:
