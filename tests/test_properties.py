@@ -42,6 +42,42 @@ def test_usage_plan_combines_before_every_exchange(spark, sf001):
             assert lines[i + 1].startswith("HashAggregate"), lines[i : i + 2]
 
 
+def test_usage_report_never_compares_exploded_pairs(spark, sf001):
+    """Above the explodes, nothing is grouped by respondent: that would keep all pairs of a task in memory."""
+    from wavekit.operators import reports
+    from wavekit.plans import jobs
+
+    spark.catalog.clearCache()
+    plan = reports.usage_report(jobs.harmonized(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    above, explodes, _ = plan.partition("Generate explode")
+    assert explodes and "keys=[SurveyYear" in above
+    assert "ResponseId" not in "".join(part.partition("]")[0] for part in above.split("keys=[")[1:])
+
+
+def test_usage_report_counts_each_respondent_once(spark):
+    """Answers made up for the test: several per respondent, repeated rows and items, empty items, NULLs."""
+    from itertools import product
+
+    from wavekit.operators import reports
+    from wavekit.spec import DEFAULT_SPEC as spec
+
+    lang, db = spec.language_column, spec.database_column
+    rows = [
+        ("2021", "A", "x", 1, "p;q", "m"), ("2021", "A", "x", 1, "q;r;q", "m;n"), ("2021", "A", "x", 1, "p;q", "m"),
+        ("2021", "A", "x", 2, "q", "n;;n"), ("2021", None, "x", 2, "q;", "m"), ("2021", None, None, 3, "q", "m"),
+        ("2022", "A", "x", 1, "r", "n"), ("2022", "A", "x", 4, None, "n"), ("2022", "A", "x", 5, "r", None),
+    ]
+    others = [c for c in spec.multiselect_columns if c not in (lang, db)]
+    h = spark.createDataFrame(rows, f"SurveyYear string, Country string, Age string, ResponseId int, {lang} string, {db} string")
+    h = h.selectExpr("*", *[f"'z' AS {c}" for c in others])
+    users = {}
+    for *cohort, person, langs, dbs in rows:
+        for pair in product(langs.split(";"), dbs.split(";")) if langs is not None and dbs is not None else ():
+            users.setdefault((*cohort, *pair), set()).add(person)
+    got = reports.usage_report(h).select("SurveyYear", "Country", "Age", lang, db, "unique_language_users", "unique_database_users").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr((*k, len(v), len(v))) for k, v in users.items())
+
+
 @pytest.mark.parametrize("name", [
     "language_share_by_wave", "language_share_trend", "language_rank_by_wave", "language_pivot_by_wave", "country_respondents",
     "age_distribution", "edlevel_by_age", "approx_top_languages", "compensation_by_experience",

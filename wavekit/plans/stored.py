@@ -54,8 +54,8 @@ def rebuild_reports(spark: SparkSession) -> DataFrame:
     checkpoint_dir(spark)
     h = spark.table(jobs.HARMONIZED_TABLE)
     done = {
-        jobs.USAGE_TABLE: reports.usage_report(h).checkpoint(),
-        jobs.FIRST_CHOICE_TABLE: reports.first_choice_report(h).checkpoint(),
+        jobs.USAGE_TABLE: reports.usage_counts(h).checkpoint(),
+        jobs.FIRST_CHOICE_TABLE: reports.first_choice_stacks(h).checkpoint(),
     }
     stored = {name: publish(rows, name, drop_first=True) for name, rows in done.items()}
     lines = [
