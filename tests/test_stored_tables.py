@@ -84,3 +84,22 @@ def test_withdrawal(spark, sf001):
     assert counts["harmonized", "2021"] == (read_waves(spark, sf001)["2021"].count(), 0)
     assert counts["latest", "2021"][1] == 0 and counts["latest", "2022"][0] == counts["latest", "2022"][1]
     assert all(r["rows_before"] == r["rows_after"] for r in withdraw(withdrawn, latest).collect())
+
+
+def test_withdrawal_explodes_only_the_answers_of_those_who_left(spark, sf001, monkeypatch):
+    latest = "small_withdrawal_latest"
+    tables.publish_partitioned_harmonized(spark, sf001)
+    tables.merge_wave_updates(spark, sf001, latest)
+    jobs.usage_report(spark, sf001)
+    jobs.first_choice_report(spark, sf001)
+    h, exploded, pairs = jobs.harmonized(spark, sf001), [], reports.usage_pairs
+
+    def noted(rows, *args):
+        exploded.append(rows.where("ResponseId % 50 != 0").count())
+        return pairs(rows, *args)
+
+    monkeypatch.setattr(reports, "usage_pairs", noted)
+    withdraw(h.where("ResponseId % 50 = 0").select("SurveyYear", "ResponseId"), latest)
+    monkeypatch.undo()
+    assert exploded == [0]
+    assert rows(spark.table(jobs.USAGE_TABLE)) == rows(reports.usage_report(h.where("ResponseId % 50 != 0")))

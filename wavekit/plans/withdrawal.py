@@ -49,10 +49,11 @@ def withdraw(
 ) -> DataFrame:
     """Make the stored tables read as if ``withdrawn`` (SurveyYear, ResponseId) had never taken part.
 
-    Partitions without such respondents aren't written again, and reports are
-    worked out anew only for the cohorts that they belonged to.  Listed
-    respondents who don't occur change nothing, nor does a second run.  Returns
-    each table's rows per wave, before and after.
+    Partitions without such respondents aren't written again.  The usage report
+    loses what they had counted for; first choices are worked out anew for the
+    cohorts that they belonged to.  Listed respondents who don't occur change
+    nothing, nor does a second run.  Returns each table's rows per wave, before
+    and after.
     """
     spark = withdrawn.sparkSession
     checkpoint_dir(spark)
@@ -67,12 +68,14 @@ def withdraw(
             for label, table in tables.items()]).checkpoint()
 
     before = counted("rows_before")
-    cohorts = spark.table(harmonized_table).join(withdrawn, keys, "left_semi").select(*cohort).distinct().checkpoint()
+    left = spark.table(harmonized_table).join(withdrawn, keys, "left_semi").checkpoint()
+    cohorts = left.select(*cohort).distinct().checkpoint()
     remove_rows(harmonized_table, withdrawn, [wv], spec)
     remove_rows(latest_table, withdrawn, [wv, BUCKET], spec)
     if not cohorts.isEmpty():
+        publish(reports.usage_without(spark.table(jobs.USAGE_TABLE), left, spec).checkpoint(), jobs.USAGE_TABLE)
         concerned = null_safe_join(spark.table(harmonized_table), cohorts, cohort, "left_semi")
-        for table, report in ((jobs.USAGE_TABLE, reports.usage_report), (jobs.FIRST_CHOICE_TABLE, reports.first_choice_report)):
-            publish(reports.renew_cohorts(spark.table(table), report(concerned, spec), cohorts).checkpoint(), table)
+        stacks = reports.renew_cohorts(spark.table(jobs.FIRST_CHOICE_TABLE), reports.first_choice_stacks(concerned, spec), cohorts)
+        publish(stacks.checkpoint(), jobs.FIRST_CHOICE_TABLE)
     return before.join(counted("rows_after"), ["table_name", wv], "left").select(
         "table_name", wv, "rows_before", F.coalesce("rows_after", F.lit(0).cast("long")).alias("rows_after"))
