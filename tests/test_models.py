@@ -17,6 +17,16 @@ def test_age_imputation_beats_majority(spark, sf01):
     assert acc >= majority + 0.10
 
 
+def test_age_model_uses_all_answers_in_few_passes(spark, sf01):
+    """Every pass reads all rows, so few of them must be enough for a good model."""
+    units = models.age_units(read_waves(spark, sf01, waves=LATER)).where("labelled")
+    model = models.fit_age_model(units.where(~models.holdout_flag()))
+    assert 0 < model.stages[-1].summary.totalIterations <= 50
+    test = model.transform(units.where(models.holdout_flag()))
+    right = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert right >= 0.53
+
+
 def test_age_imputation_output(spark, sf01):
     waves = read_waves(spark, sf01, waves=LATER)
     out = models.age_band_imputation(waves)

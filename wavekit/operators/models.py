@@ -12,7 +12,7 @@ are reproducible and need no shuffle.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -87,16 +87,22 @@ def respondent_segments(waves: dict[str, DataFrame], k: int = 6, seed: int = 7,
 
 # ------------------------------------------------------------- age imputation
 
+# Age doesn't grow evenly with years of coding, so each answer to those questions
+# also has a weight of its own.
+AGE_CATEGORICAL = (*CATEGORICAL, *YEARS)
+
+
 def age_units(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     columns = ("Age", *YEARS, *CATEGORICAL, *LISTS, "CompYearly")
-    units = feature_frame(_units(waves, columns, spec), CATEGORICAL, LISTS, spec)
+    units = feature_frame(_units(waves, columns, spec), AGE_CATEGORICAL, LISTS, spec)
     return units.withColumn("labelled", F.coalesce(F.col("Age").isin(*AGE_BAND_LABELS), F.lit(False)))
 
 
-def fit_age_model(train: DataFrame, seed: int = 7):
-    stages = feature_stages(CATEGORICAL, LISTS)
+def fit_age_model(train: DataFrame):
+    """A multinomial regression: each pass over the rows costs only the answers they hold."""
+    stages = feature_stages(AGE_CATEGORICAL, LISTS)
     stages.insert(0, StringIndexer(inputCol="Age", outputCol="label", stringOrderType="alphabetAsc"))
-    stages.append(RandomForestClassifier(numTrees=60, maxDepth=10, seed=seed, labelCol="label", featuresCol="features"))
+    stages.append(LogisticRegression(family="multinomial", regParam=0.03, maxIter=50, labelCol="label", featuresCol="features"))
     return Pipeline(stages=stages).fit(train)
 
 
@@ -106,7 +112,7 @@ def _predicted_label(model, scored: DataFrame) -> F.Column:
     return mapping[F.col("prediction")]
 
 
-def age_band_imputation(waves: dict[str, DataFrame], seed: int = 7, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+def age_band_imputation(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Predicted age band for respondents who gave none, trained on those who did.
 
     Training uses the 80 % of labelled respondents outside the hash holdout,
@@ -114,7 +120,7 @@ def age_band_imputation(waves: dict[str, DataFrame], seed: int = 7, spec: Survey
     """
     units = age_units(waves, spec).persist()
     train = units.where(F.col("labelled") & ~holdout_flag(spec))
-    model = fit_age_model(train, seed)
+    model = fit_age_model(train)
     unlabelled = units.where(~F.col("labelled")).drop("labelled")
     out = _score_unlabelled(model, unlabelled)
     return out.select(spec.wave_column, spec.id_column, "predicted_age")
@@ -128,10 +134,10 @@ def _score_unlabelled(model, unlabelled: DataFrame) -> DataFrame:
     return df.withColumn("predicted_age", _predicted_label(model, df))
 
 
-def age_model_accuracy(waves: dict[str, DataFrame], seed: int = 7, spec: SurveySpec = DEFAULT_SPEC):
+def age_model_accuracy(waves: dict[str, DataFrame], spec: SurveySpec = DEFAULT_SPEC):
     """(accuracy, majority share) on the labelled holdout."""
     units = age_units(waves, spec).where("labelled").persist()
-    model = fit_age_model(units.where(~holdout_flag(spec)), seed)
+    model = fit_age_model(units.where(~holdout_flag(spec)))
     test = _score_unlabelled(model, units.where(holdout_flag(spec)))
     stats = test.agg(
         F.avg((F.col("predicted_age") == F.col("Age")).cast("double")).alias("acc"), F.count(F.lit(1)).alias("n")
