@@ -379,6 +379,26 @@ def test_perplexity_does_not_depend_on_what_is_broadcast(docs, monkeypatch):
     assert whole.keys() == few.keys() and all(few[i] == (p and pytest.approx(p, rel=1e-5)) for i, p in whole.items())
 
 
+def test_weights_are_stored_for_one_pass_at_a_time(docs, monkeypatch):
+    sizes, keep = [], Steps.keep
+
+    def counted(self, name, rows, *by):
+        table = keep(self, name, rows, *by)
+        if name.startswith("model"):
+            sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Steps, "keep", counted)
+    judge = lambda: {r["doc_id"]: r["perplexity"] for r in quality_model.judge_quality(docs, docs.where("doc_id < 40")).collect()}
+    whole = judge()
+    monkeypatch.setattr(quality_model, "PASS_RUNS", 10)
+    monkeypatch.setattr(quality_model, "FREQUENT", 101)
+    parts = judge()
+    # a run of two words can have weights in two passes
+    assert len(sizes) == 1 + quality_model.PASSES and sizes[0] <= sum(sizes[1:]) < 2 * sizes[0] and max(sizes[1:]) < sizes[0] / 4
+    assert whole.keys() == parts.keys() and all(parts[i] == (p and pytest.approx(p, rel=1e-5)) for i, p in whole.items())
+
+
 def test_quality_keeps_text_like_trusted_text(spark, docs, rows):
     junk = spark.createDataFrame([(5000, "AB%% CD## " * 40, "en"), (5001, "abc " * 90, None)], "doc_id long, text string, lang string")
     both = docs.unionByName(junk, allowMissingColumns=True)
